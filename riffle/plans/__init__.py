@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = "{{canonical_plays}}"
+# Placeholders for definitions shared by several statements, and the files holding them.
+_SHARED = {"{{canonical_plays}}": "_canonical_plays.sql", "{{alias_closure}}": "_alias_closure.sql"}
 
 
 def reference_sql(name: str) -> str:
     """The SQL statement of what job ``name`` returns, with shared definitions inlined."""
     folder = resources.files(__package__) / "sql"
     text = (folder / f"{name}.sql").read_text()
-    if _SHARED in text:
-        shared = (folder / "_canonical_plays.sql").read_text().strip()
-        text = text.replace(_SHARED, shared)
+    for marker, fragment in _SHARED.items():
+        if marker in text:
+            text = text.replace(marker, (folder / fragment).read_text().strip())
     return text
 
 
