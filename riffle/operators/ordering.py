@@ -5,6 +5,11 @@ user holding a third of the data that task is a third of the job. These operator
 range-partition on (key, order), so a hot key's rows spread over many partitions, compute
 the ordered sum inside each partition, and add the totals of the key's earlier partitions,
 a table with at most one row per (key, partition).
+
+The range partitioner samples its input to choose bounds, and two reads of the same plan
+can sample differently (shuffle output arrives in no fixed order). The partitioned rows are
+therefore checkpointed once, so the per-partition sums and the partition totals agree on
+which row went where, also after a lost executor.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riffle.session import cut_lineage
+
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -27,8 +34,10 @@ def exclusive_running_sum(df: DataFrame, keys: list[str], order: str, value: str
     sorts them (NaN above every number).
     """
     n = _num_partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order)).withColumn(
-        "_part", F.spark_partition_id()
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order)).withColumn(
+            "_part", F.spark_partition_id()
+        )
     )
     local_w = (
         Window.partitionBy(*keys, "_part")

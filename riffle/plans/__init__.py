@@ -10,7 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 # Placeholders for definitions shared by several statements, and the files holding them.
-_SHARED = {"{{canonical_plays}}": "_canonical_plays.sql", "{{alias_closure}}": "_alias_closure.sql"}
+_SHARED = {"{{canonical_plays}}": "_canonical_plays.sql", "{{alias_closure}}": "_alias_closure.sql",
+           "{{rule_scores}}": "_rule_scores.sql"}
 
 
 def reference_sql(name: str) -> str:
