@@ -11,7 +11,8 @@ from importlib import resources
 
 # Placeholders for definitions shared by several statements, and the files holding them.
 _SHARED = {"{{canonical_plays}}": "_canonical_plays.sql", "{{alias_closure}}": "_alias_closure.sql",
-           "{{rule_scores}}": "_rule_scores.sql", "{{observations}}": "_observations.sql"}
+           "{{rule_scores}}": "_rule_scores.sql", "{{observations}}": "_observations.sql",
+           "{{listens}}": "_listens.sql"}
 
 
 def reference_sql(name: str) -> str:
