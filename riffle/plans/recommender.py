@@ -42,8 +42,19 @@ GRID_MAX_ITER = 20
 DEFAULT_USERS = 5
 
 
-def implicit_als(params: AlsParams, seed: int, cold_start: str = "nan") -> ALS:
+def als_blocks(spark: SparkSession) -> int:
+    """User and item block counts: one per task slot, at least MLlib's default of 10.
+
+    Each block is one task per half-iteration, so a fixed 10 would leave a large cluster
+    idle while ten tasks carry every rating.
+    """
+    return max(10, spark.sparkContext.defaultParallelism)
+
+
+def implicit_als(params: AlsParams, seed: int, cold_start: str = "nan", blocks: int = 10) -> ALS:
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         implicitPrefs=True,
         rank=params.rank,
         regParam=params.reg_param,
@@ -61,7 +72,7 @@ def fit_implicit_als(plays: DataFrame, params: AlsParams = TUNED, seed: int = 42
                      cold_start: str = "nan") -> ALSModel:
     """Fit implicit ALS on (user_id, artist_id, play_count) rows, repeated rows included."""
     rows = plays.select("user_id", "artist_id", F.col("play_count").cast("float").alias("play_count"))
-    return implicit_als(params, seed, cold_start).fit(rows)
+    return implicit_als(params, seed, cold_start, als_blocks(plays.sparkSession)).fit(rows)
 
 
 def score_pairs(model: ALSModel, pairs: DataFrame, cold_start: str = "nan") -> DataFrame:

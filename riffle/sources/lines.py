@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riffle.functions.text import alias_line_fields, name_line_fields, play_line_fields
+from riffle.functions.text import PLAY_LINE, alias_line_fields, name_line_fields, play_line_fields
 
 
 def parse_play_lines(play_lines: DataFrame) -> DataFrame:
@@ -34,20 +34,29 @@ def parse_play_lines(play_lines: DataFrame) -> DataFrame:
 def valid_plays(play_lines: DataFrame, strict: bool = False) -> DataFrame:
     """(line_id, user_id, artist_id, play_count) of the valid play lines.
 
-    With ``strict`` the job fails on the first invalid line instead of skipping it, as the
-    original batch program did.
+    The line's shape is tested by one regular expression first; only lines that pass are
+    split and range-checked, so the expression is not repeated per field. With ``strict``
+    the job fails on the first invalid line instead of skipping it, as the original batch
+    program did.
     """
-    parsed = parse_play_lines(play_lines)
     if strict:
-        parsed = parsed.withColumn(
+        parsed = parse_play_lines(play_lines).withColumn(
             "is_valid",
-            F.when(
-                F.col("is_valid"), F.lit(True)
-            ).otherwise(
+            F.when(F.col("is_valid"), F.lit(True)).otherwise(
                 F.raise_error(F.concat(F.lit("invalid play line "), F.col("line_id").cast("string")))
             ),
         )
-    return parsed.where("is_valid").select("line_id", "user_id", "artist_id", "play_count")
+        return parsed.where("is_valid").select("line_id", "user_id", "artist_id", "play_count")
+    parts = F.split(F.col("value"), " ")
+    shaped = play_lines.where(F.col("value").rlike(PLAY_LINE)).select(
+        "line_id",
+        F.get(parts, 0).try_cast("int").alias("user_id"),
+        F.get(parts, 1).try_cast("int").alias("artist_id"),
+        F.get(parts, 2).try_cast("int").alias("play_count"),
+    )
+    return shaped.where(
+        F.col("user_id").isNotNull() & F.col("artist_id").isNotNull() & F.col("play_count").isNotNull()
+    )
 
 
 def invalid_play_lines(play_lines: DataFrame) -> DataFrame:

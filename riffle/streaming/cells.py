@@ -12,6 +12,7 @@ from riffle.session import cut_lineage, run_folder
 from riffle.sources import terrain as T
 from riffle.sources.tables import read_table
 from riffle.streaming.plays import line_stream
+from riffle.streaming.sinks import prefer_rocksdb_state
 
 
 def start_cell_scoring(cells: DataFrame, model: PipelineModel, predictions_dir: str, quarantine_dir: str,
@@ -23,6 +24,7 @@ def start_cell_scoring(cells: DataFrame, model: PipelineModel, predictions_dir:
     delivery, even after a restart, is scored once) and their predictions appended by an
     exactly-once file sink.
     """
+    prefer_rocksdb_state(cells.sparkSession)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     checked = cells.withColumn("reason", T.invalid_reason(cells))
     to_score = checked.where(F.col("reason").isNull() & F.col(T.LABEL).isNull()).dropDuplicates(["cell_id"])

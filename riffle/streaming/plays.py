@@ -11,7 +11,7 @@ from riffle.operators.aliases import latest_alias_map, resolve_artists
 from riffle.session import run_folder
 from riffle.sources.lines import parse_play_lines
 from riffle.sources.tables import read_table
-from riffle.streaming.sinks import KeyedChangeLog
+from riffle.streaming.sinks import KeyedChangeLog, prefer_rocksdb_state
 
 TOTALS_KEY = ["user_id", "artist_id"]
 TOTALS_SCHEMA = StructType([
@@ -31,6 +31,7 @@ def start_play_counts(spark: SparkSession, lines: DataFrame, alias_lines: DataFr
     table at ``table_dir``. Quarantine: invalid lines appended to ``quarantine_dir`` by an
     exactly-once file sink.
     """
+    prefer_rocksdb_state(lines.sparkSession)
     parsed = parse_play_lines(lines)
     valid = parsed.where("is_valid").select("line_id", "user_id", "artist_id", "play_count")
     canon = resolve_artists(valid, latest_alias_map(alias_lines))

@@ -13,7 +13,7 @@ from riffle.plans.scrobbles import LISTEN_KEY
 from riffle.session import run_folder
 from riffle.sources.tables import read_table
 from riffle.streaming.plays import line_stream
-from riffle.streaming.sinks import KeyedChangeLog
+from riffle.streaming.sinks import KeyedChangeLog, prefer_rocksdb_state
 
 COUNTS_KEY = ["user_id", "artist_id"]
 COUNTS_SCHEMA = StructType([
@@ -59,6 +59,7 @@ def start_listen_counts(scrobbles: DataFrame, alias_lines: DataFrame, table_dir:
     key (its state is checkpointed, so a redelivery days later is still recognised); the
     count and the latest play time per pair are kept in aggregation state.
     """
+    prefer_rocksdb_state(scrobbles.sparkSession)
     listens = scrobbles.where(F.col("artist_id").isNotNull()).dropDuplicates(LISTEN_KEY)
     canon = resolve_artists(listens.select("user_id", "artist_id", "played_at"), _alias_map(alias_lines))
     counts = canon.groupBy(*COUNTS_KEY).agg(
@@ -78,6 +79,7 @@ def start_hourly_listens(scrobbles: DataFrame, alias_lines: DataFrame, table_dir
     by difference, the late ones, whichever copy the stream sees first. The hour's
     ``listens`` stop changing once the arrival clock passes its close.
     """
+    prefer_rocksdb_state(scrobbles.sparkSession)
     rows = scrobbles.where(F.col("artist_id").isNotNull()).withColumn("_hour", F.window("played_at", "1 hour"))
     close = F.col("_hour.end") + F.expr(f"INTERVAL {LATENESS}")
     tagged = rows.select(*LISTEN_KEY, "_hour", F.lit("all").alias("_tag")).unionByName(

@@ -10,6 +10,19 @@ compaction (the same read, written once) keeps reads short.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Deduplication and aggregation state grows with the number of distinct keys; RocksDB
+    keeps it on local disk with checkpointed snapshots instead of on the JVM heap.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
