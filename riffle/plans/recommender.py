@@ -131,9 +131,8 @@ def recommend_excluding_played(spark: SparkSession, data_dir: str, k: int = 5, s
     plays = load_plays(spark, data_dir)
     model = fit_implicit_als(plays, TUNED, seed)
     played = plays.select(F.col("user_id").alias("id"), F.col("artist_id").alias("other")).distinct()
-    most_played = played.groupBy("id").count().agg(F.max("count")).first()[0] or 0
     users = model.userFactors.select(F.col("id").alias("user_id"))
-    top = exact_top_k(model, users, k, _n_items(model), exclude=played, exclude_max=int(most_played))
+    top = exact_top_k(model, users, k, _n_items(model), exclude=played)
     table = top.select(F.col("id").alias("user_id"), "rank", F.col("other").alias("artist_id"), "score")
     return write_table(table, f"{out}/recommendations")
 

@@ -67,10 +67,10 @@ def test_ties_are_broken_by_id(spark):
 def test_excluding_played(spark, fitted):
     plays, model, users, items = fitted
     played = plays.select(F.col("user_id").alias("id"), F.col("artist_id").alias("other")).distinct()
-    some = sorted(users)[:25]
+    heavy = [r.id for r in played.groupBy("id").count().orderBy(F.desc("count")).limit(3).collect()]
+    some = sorted(set(sorted(users)[:25]) | set(heavy))
     ids = spark.createDataFrame([(u,) for u in some], "user_id int")
-    most = played.groupBy("id").count().agg(F.max("count")).first()[0]
-    got = exact_top_k(model, ids, 5, len(items), exclude=played, exclude_max=most).collect()
+    got = exact_top_k(model, ids, 5, len(items), exclude=played).collect()
     seen: dict[int, set] = {}
     for r in played.where(F.col("id").isin(some)).collect():
         seen.setdefault(r.id, set()).add(r.other)
