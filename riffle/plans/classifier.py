@@ -53,6 +53,9 @@ TREE_GRID = [
 # The forest: 25 trees with the best tree settings found by the search.
 FOREST_TREES = 25
 FOREST_TREE = TreeParams("entropy", 30, 40, 0.0)
+# Memory for the split statistics of one pass over the data; more lets a pass grow more
+# nodes of a deep tree at once.
+TREE_PASS_MEMORY_MB = 512
 # Rule-based predictions used to check the metric jobs: elevation thresholds per class.
 RULE_THRESHOLDS = [(3320, 7.0), (3050, 1.0), (2450, 2.0)]
 RULE_DEFAULT = 3.0
@@ -65,9 +68,19 @@ def terrain_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "terrain_cells")
 
 
+def fit_ready(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed: tree fits pass over their input once per tree level.
+
+    The partitioning is kept as it is. Every partition sends the split statistics of the
+    nodes being grown on each pass, so for a small table more partitions cost more in
+    statistics traffic than they gain in parallel scanning.
+    """
+    return cut_lineage(df)
+
+
 def observation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid labelled observations, checkpointed: every model fit reads them many times."""
-    return cut_lineage(T.observations(terrain_cells(spark, data_dir)))
+    return fit_ready(T.observations(terrain_cells(spark, data_dir)))
 
 
 def with_side(obs: DataFrame, seed: int = SPLIT_SEED, share: float = TEST_SHARE) -> DataFrame:
@@ -202,7 +215,7 @@ def tree_classifier(params: TreeParams, seed: int) -> DecisionTreeClassifier:
         minInfoGain=params.min_info_gain,
         seed=seed,
         cacheNodeIds=params.max_depth > 10,
-        maxMemoryInMB=512,
+        maxMemoryInMB=TREE_PASS_MEMORY_MB,
     )
 
 
@@ -217,7 +230,7 @@ def forest_classifier(seed: int, n_trees: int = FOREST_TREES, params: TreeParams
         minInfoGain=params.min_info_gain,
         seed=seed,
         cacheNodeIds=True,
-        maxMemoryInMB=512,
+        maxMemoryInMB=TREE_PASS_MEMORY_MB,
     )
 
 
@@ -409,7 +422,7 @@ def predict_unlabeled_cells(spark: SparkSession, data_dir: str, seed: int = SPLI
     for every valid unlabelled cell."""
     out = output_dir or run_folder(spark, "predict_unlabeled_cells")
     checked = cut_lineage(T.with_reason(terrain_cells(spark, data_dir)))
-    model = fit_cell_model(T.labelled(checked), seed, f"{out}/model")
+    model = fit_cell_model(fit_ready(T.labelled(checked)), seed, f"{out}/model")
     return write_table(predict_cells(model, T.unlabelled(checked)), f"{out}/predictions")
 
 
@@ -419,7 +432,7 @@ def classify_cover_end_to_end(spark: SparkSession, data_dir: str, seed: int = SP
     out = output_dir or run_folder(spark, "classify_cover_end_to_end")
     checked = cut_lineage(T.with_reason(terrain_cells(spark, data_dir)))
     T.quarantined(checked).write.parquet(f"{out}/quarantine")
-    obs = write_table(T.labelled(checked), f"{out}/observations")
+    obs = fit_ready(write_table(T.labelled(checked), f"{out}/observations"))
     counts = checked.agg(
         F.count_if(F.col("reason").isNotNull()).alias("q"),
         F.count_if(F.col("reason").isNull() & F.col(T.LABEL).isNull()).alias("u"),
