@@ -15,7 +15,7 @@ from riffle.operators.aliases import latest_alias_map
 from riffle.operators.joins import join_small
 from riffle.operators.ordering import dense_index, exclusive_running_sum
 from riffle.operators.plays import canonical_plays, merge_pairs, pair_split
-from riffle.session import run_folder, write_table
+from riffle.session import cut_lineage, run_folder, write_table
 from riffle.sources.lines import (
     alias_line_counts,
     invalid_play_lines,
@@ -129,7 +129,7 @@ def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     Ties share a rank (1 + the number of artists with more plays). ``name`` is the latest
     valid name line's name, null when the artist has none.
     """
-    totals = _artist_totals(load_plays(spark, data_dir))
+    totals = cut_lineage(_artist_totals(load_plays(spark, data_dir)))
     ranked = competition_rank(totals, "total_plays")
     return _with_names(ranked, spark, data_dir).select(
         "artist_id", "name", "total_plays", "n_listeners", "n_lines", F.col("rank").cast("long").alias("rank")

@@ -175,7 +175,7 @@ def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_guess_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance baselines on the cell_id mod 10 split: frequency guessing and majority class."""
     obs = T.observations(terrain_cells(spark, data_dir)).withColumn("is_test", (F.col("cell_id") % 10) == 0)
-    return M.chance_baselines(obs.where(~F.col("is_test")), obs.where("is_test"), T.LABEL)
+    return M.chance_baselines(obs, T.LABEL)
 
 
 def _rule_pred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +261,7 @@ def train_default_tree(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEE
     train, test = _split_for_ml(spark, data_dir, seed)
     model = tree_classifier(DEFAULT_TREE, seed).fit(train)
     test_pred = model.transform(test)
-    chance = M.chance_baselines(train, test, T.LABEL).first()
+    chance = M.chance_baselines(train.unionByName(test), T.LABEL).first()
     return spark.createDataFrame(
         [(
             _accuracy(model, train),
@@ -439,7 +439,7 @@ def classify_cover_end_to_end(spark: SparkSession, data_dir: str, seed: int = SP
     ).first()
     data = labelled_for_ml(with_side(obs, seed))
     train, test = data.where(~F.col("is_test")), data.where("is_test")
-    chance = M.chance_baselines(train, test, T.LABEL).first()
+    chance = M.chance_baselines(train.unionByName(test), T.LABEL).first()
     scores = _search(train, TREE_GRID, seed, parallelism)
     best = _best(scores)
     tree = tree_classifier(TREE_GRID[best], seed).fit(train)

@@ -12,6 +12,7 @@ from riffle.operators.ordering import exclusive_running_sum
 from riffle.operators.plays import pair_split
 from riffle.operators.sampling import sample_negatives as draw_negatives
 from riffle.plans.catalogue import artist_catalogue, load_plays
+from riffle.session import cut_lineage
 
 # Plays above this count mark a positive row in the model-free scoring.
 POSITIVE_PLAYS = 25
@@ -69,15 +70,22 @@ def popularity_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct scores, so no user x catalogue product is formed.
     """
     plays = load_plays(spark, data_dir).withColumn("is_test", _modulo_test())
-    scores = plays.groupBy("artist_id").agg(
-        F.coalesce(F.sum(F.when(~F.col("is_test"), F.col("play_count"))), F.lit(0)).cast("long").alias("score")
+    # One pass over the plays: per pair, its training plays and whether it has a test row.
+    pairs = cut_lineage(
+        plays.groupBy("user_id", "artist_id").agg(
+            F.sum(F.when(~F.col("is_test"), F.col("play_count"))).alias("_train_plays"),
+            F.max(F.col("is_test")).alias("_has_test"),
+        )
+    )
+    scores = cut_lineage(
+        pairs.groupBy("artist_id").agg(F.coalesce(F.sum("_train_plays"), F.lit(0)).cast("long").alias("score"))
     )
     n_catalogue = F.lit(scores.count())
     per_score = scores.groupBy("score").agg(F.count(F.lit(1)).alias("_c")).withColumn("_k", F.lit(0))
     catalogue_below = exclusive_running_sum(per_score, ["_k"], "score", "_c", "_global_below").select(
         "score", "_global_below"
     )
-    positives = plays.where("is_test").select("user_id", "artist_id").distinct()
+    positives = pairs.where("_has_test").select("user_id", "artist_id")
     scored = join_small(positives, scores, "artist_id", "inner")
     by_score = scored.groupBy("user_id", "score").agg(F.count(F.lit(1)).alias("_c"))
     own_below = exclusive_running_sum(by_score, ["user_id"], "score", "_c", "_own_below")

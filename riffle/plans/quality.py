@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from riffle.functions.text import play_line_fields
 from riffle.operators import aliases as A
-from riffle.operators.joins import join_small
 from riffle.operators.plays import canonical_plays, merge_pairs
 from riffle.plans.catalogue import load_plays
-from riffle.session import run_folder, write_table
+from riffle.session import cut_lineage, run_folder, write_table
 from riffle.sources.tables import read_table
 
 
@@ -80,25 +79,31 @@ def _modulo_sides(plays: DataFrame) -> DataFrame:
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out rows a factor model cannot score: users or artists unseen in training."""
     plays = _modulo_sides(load_plays(spark, data_dir))
-    train = plays.where(~F.col("is_test"))
-    test = plays.where("is_test")
-    train_users = train.select("user_id").distinct().withColumn("_user_seen", F.lit(True))
-    train_artists = train.select("artist_id").distinct().withColumn("_artist_seen", F.lit(True))
+    # One pass over the plays: test and training rows per (user, artist) pair.
+    pairs = cut_lineage(
+        plays.groupBy("user_id", "artist_id").agg(
+            F.count_if("is_test").alias("_test"), F.count_if(~F.col("is_test")).alias("_train")
+        )
+    )
+    train_users = pairs.groupBy("user_id").agg((F.sum("_train") > 0).alias("_user_seen"))
+    train_artists = pairs.groupBy("artist_id").agg((F.sum("_train") > 0).alias("_artist_seen"))
     flagged = (
-        join_small(test, train_users, "user_id", "left")
-        .join(train_artists, "artist_id", "left")
+        pairs.where(F.col("_test") > 0)
+        .join(train_users, "user_id")
+        .join(train_artists, "artist_id")
         .select(
             "user_id",
-            F.col("_user_seen").isNull().alias("cold_user"),
-            F.col("_artist_seen").isNull().alias("cold_artist"),
+            "_test",
+            (~F.col("_user_seen")).alias("cold_user"),
+            (~F.col("_artist_seen")).alias("cold_artist"),
         )
         .withColumn("cold_any", F.col("cold_user") | F.col("cold_artist"))
     )
     per_user = flagged.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("cold_user").alias("cu"),
-        F.count_if("cold_artist").alias("ca"),
-        F.count_if("cold_any").alias("cany"),
+        F.sum("_test").alias("n"),
+        F.sum(F.when(F.col("cold_user"), F.col("_test")).otherwise(0)).alias("cu"),
+        F.sum(F.when(F.col("cold_artist"), F.col("_test")).otherwise(0)).alias("ca"),
+        F.sum(F.when(F.col("cold_any"), F.col("_test")).otherwise(0)).alias("cany"),
     )
     return per_user.agg(
         F.sum("n").cast("long").alias("n_test"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from riffle.functions.onehot import first_hot
 from riffle.operators.aliases import alias_chain_closure, latest_alias_map, resolve_artists
