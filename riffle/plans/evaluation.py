@@ -49,9 +49,11 @@ def sample_negatives(spark: SparkSession, data_dir: str, seed: int = 42, split_s
     Positives are the test side of the seeded pair split; the catalogue is every canonical
     artist. Training artists may be drawn.
     """
-    plays = load_plays(spark, data_dir)
-    positives = pair_split(plays, split_seed, test_share).where(F.col("side") == "test")
-    catalogue = artist_catalogue(plays).select("artist_id", "artist_idx")
+    # The distinct pairs carry everything needed: the split is by pair and the catalogue is
+    # the set of artists. One pass over the plays builds them.
+    pairs = cut_lineage(load_plays(spark, data_dir).select("user_id", "artist_id").distinct())
+    positives = pair_split(pairs, split_seed, test_share).where(F.col("side") == "test")
+    catalogue = artist_catalogue(pairs).select("artist_id", "artist_idx")
     n_catalogue = catalogue.count()
     return draw_negatives(positives, catalogue, n_catalogue, seed)
 

@@ -103,7 +103,8 @@ def recommend_top5_named(spark: SparkSession, data_dir: str, users: list[int] |
     Writes the named recommendations table.
     """
     out = output_dir or run_folder(spark, "recommend_top5_named")
-    plays = load_plays(spark, data_dir)
+    # Read by the fit and again by the user lookups: parse the dump once.
+    plays = cut_lineage(load_plays(spark, data_dir))
     model = fit_implicit_als(plays, TUNED, seed)
     top = exact_top_k(model, _requested(spark, plays, users), 5, _n_items(model))
     named = top.select(
@@ -128,7 +129,8 @@ def recommend_excluding_played(spark: SparkSession, data_dir: str, k: int = 5, s
                                output_dir: str | None = None) -> DataFrame:
     """Top-k artists per user among artists the user has never played."""
     out = output_dir or run_folder(spark, "recommend_excluding_played")
-    plays = load_plays(spark, data_dir)
+    # Read by the fit and again by the user lookups: parse the dump once.
+    plays = cut_lineage(load_plays(spark, data_dir))
     model = fit_implicit_als(plays, TUNED, seed)
     played = plays.select(F.col("user_id").alias("id"), F.col("artist_id").alias("other")).distinct()
     users = model.userFactors.select(F.col("id").alias("user_id"))
@@ -152,7 +154,8 @@ def recommend_users_for_artists(spark: SparkSession, data_dir: str, k: int = 5,
 def recommend_for_one_user(spark: SparkSession, data_dir: str, user_id: int | None = None, k: int = 5,
                            seed: int = 42) -> DataFrame:
     """Top-k artists for one user, played artists included; the most active user by default."""
-    plays = load_plays(spark, data_dir)
+    # Read by the fit and again by the user lookups: parse the dump once.
+    plays = cut_lineage(load_plays(spark, data_dir))
     model = fit_implicit_als(plays, TUNED, seed)
     users = _requested(spark, plays, None if user_id is None else [user_id]).limit(1)
     top = exact_top_k(model, users, k, _n_items(model))
@@ -166,7 +169,8 @@ def history_vs_recommendations(spark: SparkSession, data_dir: str, users: list[i
     One row per artist that the user played or that is among the user's five best:
     played_total (0 if unplayed), rec_rank (null if not recommended), model score, name.
     """
-    plays = load_plays(spark, data_dir)
+    # Read by the fit and again by the user lookups: parse the dump once.
+    plays = cut_lineage(load_plays(spark, data_dir))
     model = fit_implicit_als(plays, TUNED, seed)
     requested = _requested(spark, plays, users)
     known = requested.join(model.userFactors.select(F.col("id").alias("user_id")), "user_id", "left_semi")
@@ -218,7 +222,7 @@ def score_user_artist_pairs(spark: SparkSession, data_dir: str, cold_start: str
     Pairs whose user or artist the model never saw score NaN ('nan') or are left out
     ('drop'). Repeated rows stay.
     """
-    split = pair_split(load_plays(spark, data_dir), split_seed)
+    split = cut_lineage(pair_split(load_plays(spark, data_dir), split_seed))
     model = fit_implicit_als(split.where(F.col("side") == "train"), TUNED, seed)
     test = split.where(F.col("side") == "test").select("line_id", "user_id", "artist_id")
     return score_pairs(model, test, cold_start).select("line_id", "user_id", "artist_id", "score")
@@ -244,11 +248,10 @@ def evaluate_recommender_auc(spark: SparkSession, data_dir: str, seed: int = 42,
                              params: AlsParams = TUNED) -> DataFrame:
     """Split plays 90/10 by pair, fit ALS on training rows, report mean AUC on held-out rows
     against as many sampled negatives per user as the user has held-out artists."""
-    plays = load_plays(spark, data_dir)
-    split = cut_lineage(pair_split(plays, seed))
+    split = cut_lineage(pair_split(load_plays(spark, data_dir), seed))
     model = fit_implicit_als(split.where(F.col("side") == "train"), params, seed)
     test = split.where(F.col("side") == "test")
-    negatives = _negatives_for(plays, test, seed)
+    negatives = _negatives_for(split, test, seed)
     result = mean_auc(held_out_auc(model, test, negatives, cold_start))
     return result.select(F.lit(cold_start).alias("cold_start"), "mean_auc", "n_users")
 
@@ -256,9 +259,8 @@ def evaluate_recommender_auc(spark: SparkSession, data_dir: str, seed: int = 42,
 def kfold_auc(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
               params: AlsParams = TUNED) -> DataFrame:
     """K-fold cross-validated mean AUC: each (user, artist) pair is held out exactly once."""
-    plays = load_plays(spark, data_dir)
-    folded = cut_lineage(pair_folds(plays, seed, k))
-    catalogue = cut_lineage(artist_catalogue(plays).select("artist_id", "artist_idx"))
+    folded = cut_lineage(pair_folds(load_plays(spark, data_dir), seed, k))
+    catalogue = cut_lineage(artist_catalogue(folded).select("artist_id", "artist_idx"))
     n_catalogue = catalogue.count()
     rows = []
     for fold in range(k):
@@ -274,11 +276,10 @@ def tune_als_grid(spark: SparkSession, data_dir: str, seed: int = 42, output_dir
     """Fit the 8-point grid (rank x regularisation x alpha, 20 iterations) on the training
     side, score each by held-out mean AUC against shared negatives, keep the best model."""
     out = output_dir or run_folder(spark, "tune_als_grid")
-    plays = load_plays(spark, data_dir)
-    split = cut_lineage(pair_split(plays, seed))
+    split = cut_lineage(pair_split(load_plays(spark, data_dir), seed))
     train = cut_lineage(split.where(F.col("side") == "train"))
     test = split.where(F.col("side") == "test")
-    negatives = cut_lineage(_negatives_for(plays, test, seed))
+    negatives = cut_lineage(_negatives_for(split, test, seed))
     trials = []
     best: tuple[float, ALSModel] | None = None
     for rank in GRID_RANKS:
