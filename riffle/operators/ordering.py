@@ -71,3 +71,11 @@ def dense_index(df: DataFrame, order: str, out: str, num_partitions: int | None
 def ordered_rank(df: DataFrame, keys: list[str], order: list[Column]) -> Column:
     """``row_number`` within ``keys`` in ``order``: for groups known to be small only."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+
+
+def preview_rows(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order``: a deterministic sample for inspection.
+
+    Plans as a per-partition top-n and a merge of n rows per partition, not a full sort.
+    """
+    return df.orderBy(*order).limit(n)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators.auc import mean_auc, per_user_auc
-from riffle.operators.plays import pair_folds, pair_split
+from riffle.operators.plays import merge_pairs, pair_folds, pair_split
 from riffle.operators.sampling import sample_negatives
 from riffle.operators.topk import exact_top_k
 from riffle.plans.catalogue import artist_catalogue, latest_names, load_plays, most_active_users
@@ -69,10 +69,17 @@ def implicit_als(params: AlsParams, seed: int, cold_start: str = "nan", blocks:
 
 
 def fit_implicit_als(plays: DataFrame, params: AlsParams = TUNED, seed: int = 42,
-                     cold_start: str = "nan") -> ALSModel:
-    """Fit implicit ALS on (user_id, artist_id, play_count) rows, repeated rows included."""
-    rows = plays.select("user_id", "artist_id", F.col("play_count").cast("float").alias("play_count"))
-    return implicit_als(params, seed, cold_start, als_blocks(plays.sparkSession)).fit(rows)
+                     cold_start: str = "nan", merge: bool = True) -> ALSModel:
+    """Fit implicit ALS on (user_id, artist_id, play_count) plays.
+
+    With ``merge`` (the default) repeated (user, artist) rows are summed first, so a pair's
+    count r is its total plays. MLlib keeps all ratings of one user in one block and one
+    task; summing caps a user who holds a large share of all lines at one rating per
+    artist. ``merge=False`` fits on the rows as they are, repeated rows counting separately.
+    """
+    rows = merge_pairs(plays) if merge else plays
+    ratings = rows.select("user_id", "artist_id", F.col("play_count").cast("float").alias("play_count"))
+    return implicit_als(params, seed, cold_start, als_blocks(plays.sparkSession)).fit(ratings)
 
 
 def score_pairs(model: ALSModel, pairs: DataFrame, cold_start: str = "nan") -> DataFrame:

@@ -90,3 +90,17 @@ def test_decode_one_hot(spark):
     df = spark.createDataFrame([(0, 0, 1, 0), (0, 0, 0, 0), (0, 1, 1, 0), (None, 1, 0, 0)], "a int, b int, c int, d int")
     got = [r[0] for r in df.select(first_hot(["a", "b", "c", "d"])).collect()]
     assert got == [2.0, -1.0, 1.0, 1.0]
+
+
+def test_positional_names_and_preview(spark):
+    from riffle.operators.ordering import preview_rows
+    from riffle.sources import terrain as T
+
+    # A made-up positional export: 55 integer columns, as a headerless reader returns them.
+    row = tuple(range(54)) + (3,)
+    df = spark.createDataFrame([row, row], [f"_c{i}" for i in range(55)])
+    named = T.name_by_position(df)
+    assert named.columns == T.EXPORT_COLUMNS
+    assert named.first().soil_type_39 == 53
+    ids = spark.range(100).withColumnRenamed("id", "k")
+    assert [r.k for r in preview_rows(ids, ["k"], 3).collect()] == [0, 1, 2]
