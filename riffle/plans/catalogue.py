@@ -24,8 +24,9 @@ from riffle.sources.lines import (
 )
 from riffle.sources.tables import read_table
 
-# Relative standard deviation asked of the HyperLogLog++ listener estimates.
-LISTENER_RSD = 0.02
+# Size of the HyperLogLog sketches for listener estimates: 2^14 registers, a relative
+# standard error near 0.8%.
+SKETCH_LG_K = 14
 # Quantile levels reported for per-line play counts.
 PLAY_COUNT_LEVELS = [0.5, 0.9, 0.99, 0.999]
 
@@ -198,11 +199,19 @@ def artist_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return artist_catalogue(load_plays(spark, data_dir))
 
 
-def approx_distinct_listeners(spark: SparkSession, data_dir: str, rsd: float = LISTENER_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per canonical artist (exact set of artists)."""
-    return load_plays(spark, data_dir).groupBy("artist_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("listeners")
-    )
+def listener_estimate(user: str = "user_id", lg_k: int = SKETCH_LG_K):
+    """Estimated distinct ``user`` values of a group, from a DataSketches HLL sketch.
+
+    A sketch starts as a short list of hashed values and grows into a 2^lg_k register array
+    only for groups with many distinct users, so millions of small groups stay small; the
+    sketches are also mergeable across partitions, days or files.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_k)).cast("long")
+
+
+def approx_distinct_listeners(spark: SparkSession, data_dir: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct listeners per canonical artist (the set of artists is exact)."""
+    return load_plays(spark, data_dir).groupBy("artist_id").agg(listener_estimate("user_id", lg_k).alias("listeners"))
 
 
 def approx_play_count_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 20000) -> DataFrame:
