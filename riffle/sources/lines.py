@@ -36,8 +36,7 @@ def valid_plays(play_lines: DataFrame, strict: bool = False) -> DataFrame:
 
     The line's shape is tested by one regular expression first; only lines that pass are
     split and range-checked, so the expression is not repeated per field. With ``strict``
-    the job fails on the first invalid line instead of skipping it, as the original batch
-    program did.
+    the job fails on the first invalid line instead of skipping it.
     """
     if strict:
         parsed = parse_play_lines(play_lines).withColumn(
