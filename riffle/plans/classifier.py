@@ -332,7 +332,7 @@ def tune_decision_tree(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEE
     scores = _search(train, TREE_GRID, seed, parallelism)
     best = _best(scores)
     model = tree_classifier(TREE_GRID[best], seed).fit(train)
-    model.write().save(f"{out}/best_tree")
+    with_assembly(model).write().save(f"{out}/best_tree")
     test_accuracy = _accuracy(model, test)
     return spark.createDataFrame(
         _trial_rows(TREE_GRID, scores, best, test_accuracy),
@@ -377,7 +377,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED
     out = output_dir or run_folder(spark, "fit_random_forest")
     train, test = _split_for_ml(spark, data_dir, seed)
     model = forest_classifier(seed).fit(train)
-    model.write().save(f"{out}/forest")
+    with_assembly(model).write().save(f"{out}/forest")
     test_pred = model.transform(test)
     return spark.createDataFrame(
         [(
@@ -396,6 +396,13 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = S
     return _importances(spark, forest_classifier(seed).fit(train), T.FEATURES)
 
 
+def with_assembly(model, features: list[str] = T.FEATURES) -> PipelineModel:
+    """A fitted tree or forest together with its feature assembly, so the saved model
+    scores raw terrain rows directly."""
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
+    return PipelineModel(stages=[assembler, model])
+
+
 def forest_pipeline(seed: int) -> Pipeline:
     """Feature assembly and the forest as one estimator over the 54 raw columns."""
     assembler = VectorAssembler(inputCols=T.FEATURES, outputCol="features", handleInvalid="error")
@@ -443,9 +450,9 @@ def classify_cover_end_to_end(spark: SparkSession, data_dir: str, seed: int = SP
     scores = _search(train, TREE_GRID, seed, parallelism)
     best = _best(scores)
     tree = tree_classifier(TREE_GRID[best], seed).fit(train)
-    tree.write().save(f"{out}/best_tree")
+    with_assembly(tree).write().save(f"{out}/best_tree")
     forest = forest_classifier(seed).fit(train)
-    forest.write().save(f"{out}/forest")
+    with_assembly(forest).write().save(f"{out}/forest")
     cell_model = fit_cell_model(obs, seed, f"{out}/cell_model")
     predict_cells(cell_model, T.unlabelled(checked)).write.parquet(f"{out}/predictions")
     row = (

@@ -73,3 +73,15 @@ def test_end_to_end_counts_add_up(spark, sf0001):
     assert row.n_observations + row.n_quarantined + row.n_unlabelled == distinct
     for v in [row.random_guess, row.best_test_accuracy, row.forest_test_accuracy, row.forest_train_accuracy]:
         assert 0 <= v <= 1
+
+
+def test_saved_tuned_tree_scores_raw_rows(spark, sf0001, scratch_dir):
+    from pyspark.ml import PipelineModel
+
+    from riffle.sources import terrain as T
+
+    C.tune_decision_tree(spark, sf0001, output_dir=scratch_dir)
+    model = PipelineModel.load(f"{scratch_dir}/best_tree")
+    raw = T.observations(C.terrain_cells(spark, sf0001))
+    scored = model.transform(raw).select("cell_id", "prediction")
+    assert scored.count() == raw.count()
