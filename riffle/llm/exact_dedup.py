@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riffle.session import cut_lineage
 from riffle.sources.tables import read_table
 
 
@@ -44,17 +45,20 @@ def exact_copies(documents: DataFrame, keep: Callable[[Column], Column] = F.min,
     rows = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), fold_ascii(F.coalesce("text", F.lit(""))).alias("text")
     ).withColumn("hash", hash_of(F.col("text")))
-    groups = rows.groupBy("hash").agg(
+    groups = cut_lineage(rows.groupBy("hash").agg(
         F.min("text").alias("low"), F.max("text").alias("high"),
         keep("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"),
-    ).select("hash", (F.col("low") != F.col("high")).alias("collides"), "keep_id", "group_size")
+    ).select("hash", (F.col("low") != F.col("high")).alias("collides"), "keep_id", "group_size"))
     sha = F.sha2(F.col("text").cast("binary"), 256)
     found = rows.select("doc_id", "hash", sha.alias("text_sha256")).join(groups, "hash")
-    plain = found.where(~F.col("collides")).select("doc_id", "keep_id", "group_size", "text_sha256")
-    collided = rows.join(groups.where("collides").select("hash"), "hash", "left_semi")
-    by_text = collided.groupBy("text").agg(keep("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    split = collided.join(by_text, "text").select("doc_id", "keep_id", "group_size", sha.alias("text_sha256"))
-    return plain.unionByName(split).select(
+    answer = found.where(~F.col("collides")).select("doc_id", "keep_id", "group_size", "text_sha256")
+    if not groups.where("collides").isEmpty():
+        collided = rows.join(groups.where("collides").select("hash"), "hash", "left_semi")
+        by_text = collided.groupBy("text").agg(keep("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        answer = answer.unionByName(
+            collided.join(by_text, "text").select("doc_id", "keep_id", "group_size", sha.alias("text_sha256"))
+        )
+    return answer.select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
