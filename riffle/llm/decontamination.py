@@ -68,7 +68,7 @@ def _weighted(rows: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame
     shingle that no item has weighs 1."""
     each = rows.select(*keys, F.explode("shingles").alias("shingle")).join(weights, "shingle", "left")
     pair = F.struct("shingle", F.coalesce("weight", F.lit(1.0)).alias("weight"))
-    return each.groupBy(*keys).agg(F.array_sort(F.collect_list(pair)).alias("weighted"))
+    return each.groupBy(*keys).agg(F.array_sort(F.collect_set(pair)).alias("weighted"))
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -98,28 +98,31 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: f
         F.sequence(F.lit(0), F.col("n_words") - SHINGLE_WORDS), lambda i: _shingle_at("words", i)
     )).alias("item_place", "shingle")).distinct()
 
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    worded = texts.select("doc_id", _word_hashes(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
+    # Rows that share a doc_id are told apart by their text.
+    texts = documents.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id")
+    )
+    worded = texts.select("doc_id", "text_id", _word_hashes(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
     looks = F.transform(
         F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS, F.lit(stride)),
         lambda i: F.struct(i.alias("place"), _shingle_at("words", i).alias("shingle")),
     )
-    met = worded.select("doc_id", F.explode(looks).alias("look")).select("doc_id", "look.*").join(
+    met = worded.select("doc_id", "text_id", F.explode(looks).alias("look")).select("doc_id", "text_id", "look.*").join(
         checked_broadcast(places), "shingle"
     )
     starts = cut_lineage(
-        met.select("doc_id", "n_words", F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("start_word"))
-        .distinct()
+        met.select("doc_id", "text_id", "n_words",
+                   F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("start_word")).distinct()
     )
-    spots = starts.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("spots"))
-    windows = join_small(texts, spots, "doc_id").select(
-        "doc_id", "spots", _word_hashes(F.col("text")).alias("words")
-    ).select("doc_id", "words", F.explode("spots").alias("spot")).select(
-        "doc_id", "spot.*", "words", F.least(F.col("spot.n_words"), F.size("words") - F.col("spot.start_word")).alias("n")
+    spots = starts.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("spots"))
+    windows = join_small(texts, spots, ["doc_id", "text_id"]).select(
+        "doc_id", "text_id", "spots", _word_hashes(F.col("text")).alias("words")
+    ).select("doc_id", "text_id", "words", F.explode("spots").alias("spot")).select(
+        "doc_id", "text_id", "spot.*", "words", F.least(F.col("spot.n_words"), F.size("words") - F.col("spot.start_word")).alias("n")
     ).where(F.col("n") >= SHINGLE_WORDS).select(
-        "doc_id", "start_word", "n_words", _shingles("words", F.col("start_word"), F.col("n")).alias("shingles")
+        "doc_id", "text_id", "start_word", "n_words", _shingles("words", F.col("start_word"), F.col("n")).alias("shingles")
     )
-    window = ["doc_id", "start_word", "n_words"]
+    window = ["doc_id", "text_id", "start_word", "n_words"]
     prints = cut_lineage(_weighted(windows, weights, window).withColumn("print", _simhash(F.col("weighted"))))
     item_prints = cut_lineage(
         _weighted(items, weights, ["item_id", "n_words"]).withColumn("item_print", _simhash(F.col("weighted")))
