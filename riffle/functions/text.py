@@ -36,10 +36,10 @@ def java_trim(text: Column) -> Column:
 
 
 def play_line_fields(value: Column) -> tuple[Column, Column, Column]:
-    """(user_id, artist_id, play_count) of a play line, all null when the line is invalid.
+    """(user_id, artist_id, play_count) of a play line, all null when its shape is wrong.
 
-    A field that overflows 32 bits makes the whole line invalid, so callers test one field
-    for null only after checking all three (see :func:`play_line_is_valid`).
+    A field that overflows 32 bits is null by itself, so a line is valid only when none of
+    the three is null.
     """
     parts = F.when(value.rlike(PLAY_LINE), F.split(value, " "))
     return (

@@ -22,9 +22,9 @@ def broadcast_row_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (counted, stopping just past it)."""
+    """True when ``small`` has at most ``max_rows`` rows."""
     limit = broadcast_row_limit(small.sparkSession) if max_rows is None else max_rows
-    return small.limit(limit + 1).count() <= limit
+    return small.count() <= limit
 
 
 def checked_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -77,11 +77,11 @@ def apply_alias_update(stored: DataFrame, play_lines: DataFrame, old_alias_lines
     ).where(F.col("old_target") != F.col("new_target"))
     affected = join_small(valid_plays(play_lines), moved, "artist_id")
     removed = affected.select(
-        "user_id", F.col("old_target").alias("artist_id"), (-F.col("play_count")).alias("play_count"),
+        "user_id", F.col("old_target").alias("artist_id"), (-F.col("play_count").cast("long")).alias("play_count"),
         F.lit(-1).alias("n_lines"),
     )
     added = affected.select(
-        "user_id", F.col("new_target").alias("artist_id"), "play_count", F.lit(1).alias("n_lines"),
+        "user_id", F.col("new_target").alias("artist_id"), F.col("play_count").cast("long"), F.lit(1).alias("n_lines"),
     )
     delta = removed.unionByName(added).groupBy("user_id", "artist_id").agg(
         F.sum("play_count").alias("play_count"), F.sum("n_lines").alias("n_lines")

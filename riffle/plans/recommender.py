@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators.auc import mean_auc, per_user_auc
+from riffle.operators.joins import join_small
 from riffle.operators.plays import merge_pairs, pair_folds, pair_split
 from riffle.operators.sampling import sample_negatives
 from riffle.operators.topk import exact_top_k
@@ -184,7 +185,7 @@ def history_vs_recommendations(spark: SparkSession, data_dir: str, users: list[i
     top = exact_top_k(model, known, 5, _n_items(model)).select(
         F.col("id").alias("user_id"), F.col("other").alias("artist_id"), F.col("rank").alias("rec_rank"), "score"
     )
-    history = plays.join(F.broadcast(known), "user_id", "left_semi").groupBy("user_id", "artist_id").agg(
+    history = join_small(plays, known, "user_id", "left_semi").groupBy("user_id", "artist_id").agg(
         F.sum("play_count").alias("played_total")
     )
     both = history.join(top, ["user_id", "artist_id"], "full")

@@ -44,12 +44,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/riffle-runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists in whatever file system it names; any other answer than yes
-    or no (no access, an unknown file system) raises."""
+def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern`` (``*`` and the like) in whatever file system it names.
+    A failure to look, such as no access or an unknown file system, raises."""
     sc = spark.sparkContext
-    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(hadoop_path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return bool(existing_paths(spark, path))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

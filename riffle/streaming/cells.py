@@ -11,7 +11,7 @@ from riffle.plans.classifier import SPLIT_SEED, fit_cell_model, predict_cells
 from riffle.session import cut_lineage, run_folder
 from riffle.sources import terrain as T
 from riffle.sources.tables import read_table
-from riffle.streaming.plays import line_stream
+from riffle.streaming.plays import table_stream
 from riffle.streaming.sinks import prefer_rocksdb_state
 
 
@@ -46,15 +46,14 @@ def start_cell_scoring(cells: DataFrame, model: PipelineModel, predictions_dir:
 
 
 def stream_predict_cells(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
-                         output_dir: str | None = None) -> DataFrame:
+                         output_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Fit and save the cell model on the labelled observations of ``data_dir``, then score
     its terrain cells as a stream and return the predictions."""
     out = output_dir or run_folder(spark, "stream_predict_cells")
     observations = cut_lineage(T.observations(read_table(spark, data_dir, "terrain_cells")))
     fit_cell_model(observations, seed, f"{out}/model")
     model = PipelineModel.load(f"{out}/model")
-    schema = read_table(spark, data_dir, "terrain_cells").schema
-    cells = line_stream(spark, data_dir, schema, glob="terrain_cells.parquet")
+    cells = table_stream(spark, data_dir, "terrain_cells", files_per_trigger)
     queries = start_cell_scoring(cells, model, f"{out}/predictions", f"{out}/quarantine", f"{out}/checkpoints")
     for q in queries:
         q.awaitTermination()

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from riffle.operators.aliases import latest_alias_map, resolve_artists
 from riffle.session import run_folder
 from riffle.sources.lines import parse_play_lines
-from riffle.sources.tables import read_table
+from riffle.sources.tables import read_table, table_path
 from riffle.streaming.sinks import KeyedChangeLog, prefer_rocksdb_state
 
 TOTALS_KEY = ["user_id", "artist_id"]
@@ -62,19 +62,28 @@ def read_play_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return KeyedChangeLog(table_dir, TOTALS_KEY).read(spark, TOTALS_SCHEMA)
 
 
-def line_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
-                files_per_trigger: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+def line_stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of ``source_dir`` as a stream, all that have arrived per batch or at
+    most ``files_per_trigger``."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source_dir)
 
 
-def stream_play_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``name`` of ``data_dir`` as a stream, whether it is one file or a folder of
+    part files."""
+    # A stream takes a single file only by a pattern; this one matches that name alone.
+    path = table_path(data_dir, name)
+    return line_stream(spark, f"{path[:-1]}[{path[-1]}]", read_table(spark, data_dir, name).schema, files_per_trigger)
+
+
+def stream_play_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Stream the play dump of ``data_dir`` to completion and return the running totals."""
     out = output_dir or run_folder(spark, "stream_play_counts")
-    schema = read_table(spark, data_dir, "play_lines").schema
-    lines = line_stream(spark, data_dir, schema, glob="play_lines.parquet")
+    lines = table_stream(spark, data_dir, "play_lines", files_per_trigger)
     queries = start_play_counts(
         spark, lines, read_table(spark, data_dir, "alias_lines"),
         f"{out}/totals", f"{out}/quarantine", f"{out}/checkpoints",

@@ -12,7 +12,7 @@ from riffle.operators.aliases import latest_alias_map, resolve_artists
 from riffle.plans.scrobbles import LISTEN_KEY
 from riffle.session import run_folder
 from riffle.sources.tables import read_table
-from riffle.streaming.plays import line_stream
+from riffle.streaming.plays import table_stream
 from riffle.streaming.sinks import KeyedChangeLog, prefer_rocksdb_state
 
 COUNTS_KEY = ["user_id", "artist_id"]
@@ -96,27 +96,24 @@ def start_hourly_listens(scrobbles: DataFrame, alias_lines: DataFrame, table_dir
     return _run(hourly, KeyedChangeLog(table_dir, HOURLY_KEY), checkpoint_dir, available_now)
 
 
-def _scrobble_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = read_table(spark, data_dir, "scrobbles").schema
-    return line_stream(spark, data_dir, schema, glob="scrobbles.parquet")
-
-
-def stream_scrobble_play_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_scrobble_play_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                files_per_trigger: int | None = None) -> DataFrame:
     """Stream the submissions of ``data_dir`` to completion and return the listen counts."""
     out = output_dir or run_folder(spark, "stream_scrobble_play_counts")
     q = start_listen_counts(
-        _scrobble_stream(spark, data_dir), read_table(spark, data_dir, "alias_lines"),
+        table_stream(spark, data_dir, "scrobbles", files_per_trigger), read_table(spark, data_dir, "alias_lines"),
         f"{out}/counts", f"{out}/checkpoint",
     )
     q.awaitTermination()
     return KeyedChangeLog(f"{out}/counts", COUNTS_KEY).read(spark, COUNTS_SCHEMA)
 
 
-def hourly_artist_listens_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hourly_artist_listens_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                 files_per_trigger: int | None = None) -> DataFrame:
     """Stream the submissions of ``data_dir`` to completion and return the hourly table."""
     out = output_dir or run_folder(spark, "hourly_artist_listens_stream")
     q = start_hourly_listens(
-        _scrobble_stream(spark, data_dir), read_table(spark, data_dir, "alias_lines"),
+        table_stream(spark, data_dir, "scrobbles", files_per_trigger), read_table(spark, data_dir, "alias_lines"),
         f"{out}/hourly", f"{out}/checkpoint",
     )
     q.awaitTermination()

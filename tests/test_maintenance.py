@@ -30,7 +30,8 @@ def test_upsert_batches_any_split_and_idempotent(spark, sf001):
 def test_alias_update_equals_rebuild(spark):
     # Made-up lines: artist 5 moves from 6 to 7, artist 8 gains an alias, 9 loses nothing.
     plays = spark.createDataFrame(
-        [(0, "1 5 10"), (1, "1 6 1"), (2, "2 5 3"), (3, "2 8 4"), (4, "2 9 2"), (5, "3 7 1"), (6, "bad")],
+        [(0, "1 5 10"), (1, "1 6 1"), (2, "2 5 3"), (3, "2 8 4"), (4, "2 9 2"), (5, "3 7 1"), (6, "bad"),
+         (7, "4 5 -2147483648")],
         "line_id long, value string",
     )
     old = spark.createDataFrame([(0, "5\t6"), (1, "9\t9")], "line_id long, value string")

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riffle.operators.plays import canonical_plays, merge_pairs
 from riffle.plans import scrobbles as batch_scrobbles
@@ -50,7 +52,9 @@ def test_play_counts_survive_restart(spark, sf0001, scratch_dir):
     stream = SP.line_stream(spark, landing, lines.schema)
     for q in SP.start_play_counts(spark, stream, aliases, f"{out}/t", f"{out}/q", f"{out}/c"):
         q.awaitTermination()
-    # The first batch is replayed by hand: rewriting a batch folder changes nothing.
+    log = SP.KeyedChangeLog(f"{out}/t", SP.TOTALS_KEY)
+    first = spark.read.parquet(f"{out}/t/changes/batch_id=0")
+    log.write_batch(spark.createDataFrame(first.collect(), first.schema), 0)  # a replay changes nothing
     got = SP.read_play_totals(spark, f"{out}/t")
     expected = merge_pairs(canonical_plays(lines, aliases))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
@@ -103,3 +107,28 @@ def test_cell_scoring_once_per_cell(spark, sf0001, scratch_dir):
     batch = predict_cells(model, T.unlabelled(T.with_reason(cells)))
     assert got.count() == got.select("cell_id").distinct().count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_streams_read_tables_of_part_files(spark, sf0001, scratch_dir):
+    for name in ("play_lines", "alias_lines"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    read_table(spark, sf0001, "play_lines").limit(5).write.parquet(f"{scratch_dir}/play_lines.parquet.bak")
+    expected = sorted(map(tuple, merge_pairs(canonical_plays(
+        read_table(spark, sf0001, "play_lines"), read_table(spark, sf0001, "alias_lines"))).collect()))
+    parts = SP.stream_play_counts(spark, scratch_dir, f"{scratch_dir}/out", files_per_trigger=1)
+    assert sorted(map(tuple, parts.collect())) == expected
+    assert sorted(map(tuple, SP.stream_play_counts(spark, sf0001, f"{scratch_dir}/single").collect())) == expected
+
+
+def test_change_log_compaction_and_failures(spark, scratch_dir):
+    log = SP.KeyedChangeLog(f"{scratch_dir}/log", ["k"], compact_every=2)
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    assert log.read(spark, schema).count() == 0
+    for batch_id, rows in enumerate([[(1, 10)], [(1, 11), (2, 20)], [(2, 21)]]):
+        log.write_batch(spark.createDataFrame(rows, schema), batch_id)
+    assert os.path.exists(f"{scratch_dir}/log/snapshots/batch_id=1/_SUCCESS")
+    assert sorted(map(tuple, log.read(spark, schema).collect())) == [(1, 11), (2, 21)]
+    log.write_batch(spark.createDataFrame([(1, 11), (2, 20)], schema), 1)
+    assert sorted(map(tuple, log.read(spark, schema).collect())) == [(1, 11), (2, 21)]
+    with pytest.raises(Exception, match="nosuchfs"):
+        SP.KeyedChangeLog("nosuchfs://store/log", ["k"]).read(spark, schema)
