@@ -38,6 +38,7 @@ TOXIC_SCORE = 0.3
 _EDGES = string.punctuation + "«»“”„…¡¿"
 _WORD = re.compile(r"\S+")
 _GAINS: dict[int, Remembered] = {}
+_PLACES = 1 << 30
 
 
 def word_features(word: str) -> list[str]:
@@ -240,11 +241,13 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame, usable: Column | No
     ).select("doc_id", "toxic")
     short = documents.select("doc_id", "text").where(F.length("text") <= FIT_CHARACTERS)
     rows = join_small(short, known, "doc_id")
-    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("text")]
-    sample = [
-        row for value, most in ((1, FIT_TOXIC), (0, FIT_CLEAN))
-        for row in rows.where(F.col("toxic") == value).orderBy(*order).limit(most).collect()
-    ]
+    found = {row["toxic"]: row["n"] for row in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    place, sample = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES)), []
+    for value, most in ((1, FIT_TOXIC), (0, FIT_CLEAN)):
+        # Only hashes so small that about twice the sample has them are sent to be sorted.
+        below = int(2 * most / max(1, found.get(value, 0)) * _PLACES)
+        near = rows.where((F.col("toxic") == value) & (place < below))
+        sample += near.orderBy(place, "doc_id", "text").limit(most).collect()
     return fit_toxicity([row["text"] for row in sample], [row["toxic"] for row in sample])
 
 
