@@ -5,12 +5,13 @@ the overlap of every pair of documents, and with the set sizes the Jaccard simil
 Nearly all of that product lies below the threshold, and the set sizes say which part:
 
 * Two sets of sizes a and b with similarity t or more differ in at most
-  (a + b)(1 - t) / (1 + t) n-grams. If the n-grams are dealt over one more column block than
+  (a + b)(1 - t) / (1 + t) n-grams. If the n-grams are dealt over more column blocks than
   that, at least one block is the same in both documents. Every document therefore emits one
   hash per column block, and only documents that share one are multiplied. A passage or
   line that thousands of documents quote does not make them meet.
-* Documents that meet, directly or over others, form a group. Groups are cut into tiles of
-  bounded size, each pair of tiles is one task's matrix product, and overlap counts are
+* Documents that meet, directly or over others, form a group. Large groups are cut into
+  tiles of bounded size whose sets are about equally large. Pairs of tiles whose sizes lie too
+  far apart are left out; each other pair is one matrix product, and overlap counts are
   accumulated over blocks of columns. A group of any size is so spread over many tasks.
 
 Copies (equal n-gram sets) are one row of the matrix. Components come from one spanning
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.llm.components import connected_components
@@ -60,20 +61,25 @@ _CLASS_LOWS = _size_classes()
 
 
 def _block_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per column block of a set, for the class of its size and, if a larger set
-    there can still reach the threshold, for the next class."""
+    """One hash per column block of a set, for the class of its size and for those above
+    where a larger set can still reach the threshold."""
     n, out = len(grams), []
-    own = int(np.searchsorted(_CLASS_LOWS, n, "right")) - 1
-    for c in (own, own + 1):
-        if c > own and 100 * n < percent * int(_CLASS_LOWS[c]):
-            break
+    c = int(np.searchsorted(_CLASS_LOWS, n, "right")) - 2
+    while not out or 100 * n >= percent * int(_CLASS_LOWS[c + 1]):
+        c += 1
         largest = int(_CLASS_LOWS[c + 1]) - 1
-        blocks = 2 * largest * (100 - percent) // (100 + percent) + 1
+        differ = 2 * largest * (100 - percent) // (100 + percent)
+        blocks = differ + max(2, differ // 3) if differ else 1
         which = (mix(grams + np.uint64(blocks)) % np.uint64(blocks)).astype(np.int64)
         sums = np.zeros(blocks, dtype=np.uint64)
         np.add.at(sums, which, mix(grams))
         tag = np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40)
-        out.append(mix(sums + mix(tag)))
+        # Blocks with few n-grams are the same in far too many sets. The fullest ones, one more
+        # than can differ, are enough: of two similar sets, take the one whose emptiest chosen
+        # block is fuller. One of its chosen blocks is the same in the other, which chose it too.
+        filled = np.bincount(which, minlength=blocks)
+        least = np.partition(filled, blocks - 1 - differ)[blocks - 1 - differ]
+        out.append(mix(sums + mix(tag))[filled >= least])
     return np.concatenate(out)
 
 
@@ -187,18 +193,18 @@ def _tile_links(sets: list[np.ndarray], tiles: np.ndarray | None, copies: np.nda
 
 
 def _links(groups: DataFrame, percent: int, words: int) -> DataFrame:
-    """(node, root, n_links) per set and pair of tiles, from rows (group_id, tile, n_tiles,
-    node, copies, text), one for each n-gram set."""
+    """(node, root, n_links) per set and pair of tiles, from rows (group_id, tile, others,
+    node, copies, text), one for each n-gram set; ``others`` are the tiles to pair it with."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = list(shingle_sets(data, offsets, words))
                 nodes = batch.column("node")[rows].to_pylist()
-                kept = [batch.column(c)[rows] for c in ("group_id", "tile", "n_tiles", "node", "copies")]
+                kept = [batch.column(c)[rows] for c in ("group_id", "tile", "others", "node", "copies")]
                 yield pa.RecordBatch.from_arrays(
                     [*kept, pa.array([g.tobytes() for g in sets], pa.binary())],
-                    names=["group_id", "tile", "n_tiles", "node", "copies", "grams"],
+                    names=["group_id", "tile", "others", "node", "copies", "grams"],
                 ).filter(pa.array([_node(g) == node for g, node in zip(sets, nodes)]))
 
     def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,10 +232,10 @@ def _links(groups: DataFrame, percent: int, words: int) -> DataFrame:
             yield links()
 
     sets = groups.mapInArrow(
-        parts, "group_id long, tile int, n_tiles int, node long, copies long, grams binary"
+        parts, "group_id long, tile long, others array<long>, node long, copies long, grams binary"
     )
     return (
-        sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        sets.withColumn("other", F.explode("others"))
         .select("group_id", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
                 "tile", "node", "copies", "grams")
         .repartition("group_id", "low", "high")
@@ -238,6 +244,39 @@ def _links(groups: DataFrame, percent: int, words: int) -> DataFrame:
     )
 
 
+def _place(grouped: DataFrame, percent: int) -> DataFrame:
+    """``grouped`` (group_id, node, n, ...) with ``tile`` and ``others``, the tiles that hold
+    sets of a size that can reach the threshold, its own included."""
+
+    def tiles(rows: DataFrame, *keys: str) -> DataFrame:
+        by_size, by_number = F.sum("n") / TILE_NGRAMS, F.count(F.lit(1)) / TILE_DOCUMENTS
+        return rows.groupBy(*keys).agg(F.ceil(F.greatest(by_size, by_number)).alias("n_tiles"),
+                                       F.min("n").alias("least"), F.max("n").alias("most"))
+
+    large = tiles(grouped, "group_id").select("group_id", (F.col("n_tiles") > 1).alias("large"))
+    lows = F.array(*[F.lit(int(low)) for low in _CLASS_LOWS])
+    size_class = F.when(F.col("large"), F.size(F.filter(lows, lambda low: low <= F.col("n")))).otherwise(0)
+    classed = cut_lineage(grouped.join(large, "group_id").withColumn("size_class", size_class).drop("large"))
+    cells = tiles(classed, "group_id", "size_class")
+    # A group has one cell per size class at most.
+    all_cells = cells.groupBy("group_id").agg(
+        F.collect_list(F.struct("size_class", "n_tiles", "least", "most")).alias("cells")
+    )
+    near = F.filter("cells", lambda c: (100 * c["most"] >= percent * F.col("least"))
+                    & (100 * F.col("most") >= percent * c["least"]))
+
+    def number(size_class: Column, tile: Column) -> Column:
+        return size_class.cast("long") * (1 << 32) + tile
+
+    others = F.flatten(F.transform(near, lambda c: F.transform(
+        F.sequence(F.lit(0).cast("long"), c["n_tiles"] - 1), lambda t: number(c["size_class"], t)
+    )))
+    own = number(F.col("size_class"), F.pmod(F.xxhash64("node"), F.col("n_tiles")))
+    return classed.join(cells, ["group_id", "size_class"]).join(all_cells, "group_id").select(
+        *grouped.columns, own.alias("tile"), others.alias("others")
+    )
+
+
 def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """One row per document: (doc_id, n_shingles, n_links, component_id).
 
@@ -259,16 +298,10 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5) -
     )
     met = connected_components(_meetings(documents, words, percent))
     grouped = cut_lineage(nodes.join(met, "node").withColumnRenamed("component", "group_id"))
-    tiles = grouped.groupBy("group_id").agg(
-        F.greatest(F.ceil(F.sum("n") / TILE_NGRAMS), F.ceil(F.count(F.lit(1)) / TILE_DOCUMENTS)).cast("int")
-        .alias("n_tiles")
-    )
-    placed = cut_lineage(grouped.join(tiles, "group_id").withColumn(
-        "tile", F.pmod(F.xxhash64("node"), F.col("n_tiles")).cast("int")
-    ))
+    placed = cut_lineage(_place(grouped, percent))
     # One text per set: rows that share a doc_id are told apart by their set.
     texts = join_small(documents, placed.drop("n"), "doc_id").select(
-        "group_id", "tile", "n_tiles", "node", "copies", "text"
+        "group_id", "tile", "others", "node", "copies", "text"
     )
     links = cut_lineage(_links(texts, percent, words))
     joined = connected_components(
