@@ -6,9 +6,9 @@ Nearly all of that product lies below the threshold, and the set sizes say which
 
 * Two sets of sizes a and b with similarity t or more differ in at most
   (a + b)(1 - t) / (1 + t) n-grams. If the n-grams are dealt over more column blocks than
-  that, at least one block is the same in both documents. Every document therefore emits one
-  hash per column block, and only documents that share one are multiplied. A passage or
-  line that thousands of documents quote does not make them meet.
+  that, the blocks left over are the same in both documents. Every document therefore emits
+  one hash per column block, and only documents that share enough of them are multiplied. A
+  passage or line that thousands of documents quote does not make them meet.
 * Documents that meet, directly or over others, form a group. Large groups are cut into
   tiles of bounded size whose sets are about equally large. Pairs of tiles whose sizes lie too
   far apart are left out; each other pair is one matrix product, and overlap counts are
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riffle.llm.components import connected_components
@@ -60,27 +60,34 @@ def _size_classes() -> np.ndarray:
 _CLASS_LOWS = _size_classes()
 
 
-def _block_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per column block of a set, for the class of its size and for those above
-    where a larger set can still reach the threshold."""
-    n, out = len(grams), []
+def _blocks_of_class(size_class: int, percent: int) -> tuple[int, int, int]:
+    """For the sets of a size class: the number of column blocks, how many of them can differ
+    between two similar sets, and how many of the fullest ones must then be the same."""
+    largest = int(_CLASS_LOWS[size_class + 1]) - 1
+    differ = 2 * largest * (100 - percent) // (100 + percent)
+    return differ + max(2, differ // 3) if differ else 1, differ, max(1, differ // 5)
+
+
+def _block_hashes(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per column block of a set and the size class it is for: that of the set, and
+    those above where a larger set can still reach the threshold."""
+    n, out, classes = len(grams), [], []
     c = int(np.searchsorted(_CLASS_LOWS, n, "right")) - 2
     while not out or 100 * n >= percent * int(_CLASS_LOWS[c + 1]):
         c += 1
-        largest = int(_CLASS_LOWS[c + 1]) - 1
-        differ = 2 * largest * (100 - percent) // (100 + percent)
-        blocks = differ + max(2, differ // 3) if differ else 1
+        blocks, differ, same = _blocks_of_class(c, percent)
         which = (mix(grams + np.uint64(blocks)) % np.uint64(blocks)).astype(np.int64)
         sums = np.zeros(blocks, dtype=np.uint64)
         np.add.at(sums, which, mix(grams))
         tag = np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40)
-        # Blocks with few n-grams are the same in far too many sets. The fullest ones, one more
-        # than can differ, are enough: of two similar sets, take the one whose emptiest chosen
-        # block is fuller. One of its chosen blocks is the same in the other, which chose it too.
+        # Blocks with few n-grams are the same in far too many sets, so the emptiest are left
+        # out. Of two similar sets, take the one whose emptiest chosen block is fuller. At least
+        # ``same`` of its chosen blocks are the same in the other, which chose them too.
         filled = np.bincount(which, minlength=blocks)
-        least = np.partition(filled, blocks - 1 - differ)[blocks - 1 - differ]
+        least = np.partition(filled, blocks - differ - same)[blocks - differ - same]
         out.append(mix(sums + mix(tag))[filled >= least])
-    return np.concatenate(out)
+        classes.append(np.full(len(out[-1]), c, dtype=np.int32))
+    return np.concatenate(out), np.concatenate(classes)
 
 
 def ngram_sets(documents: DataFrame, words: int) -> DataFrame:
@@ -101,55 +108,88 @@ def ngram_sets(documents: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _meetings(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (u, v) between n-gram sets that share a column block.
+def _shared_blocks(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """(key, node, size_class, same) for every column block that two or more n-gram sets have.
 
-    Equal block hashes are sorted next to each other; each run links its members to its
-    first. Runs are shortened before the shuffle: a batch of documents links its own members
-    at once and passes on one of them.
+    Blocks are dealt by their hash to find out which are shared. A batch of documents sends
+    one of its sets for each block; the others are known to share it and are dealt evenly, so
+    a block that very many sets have does not fill one task.
     """
+    schema = "key long, node long, size_class int, several boolean, lead boolean"
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, nodes, done = [], [], set()
+            keys, classes, nodes, done = [], [], [], set()
             for _, data, offsets in text_slices(batch, "text"):
                 for grams in shingle_sets(data, offsets, words):
                     if len(grams) and (node := _node(grams)) not in done:
                         done.add(node)
-                        keys.append(_block_hashes(grams, percent))
-                        nodes.append(np.full(len(keys[-1]), node, dtype=np.int64))
+                        key, size_class = _block_hashes(grams, percent)
+                        keys.append(key)
+                        classes.append(size_class)
+                        nodes.append(np.full(len(key), node, dtype=np.int64))
             if keys:
-                key, node = np.concatenate(keys).view(np.int64), np.concatenate(nodes)
+                key, node, size_class = np.concatenate(keys).view(np.int64), np.concatenate(nodes), np.concatenate(classes)
                 order = np.argsort(key, kind="stable")
-                key, node = key[order], node[order]
-                first = np.concatenate([[True], key[1:] != key[:-1]])
-                lead = node[first][np.cumsum(first) - 1]
-                links = np.unique(np.stack([node[~first], lead[~first]]), axis=1)
-                yield _rows(key[first], node[first], False)
-                yield _rows(links[0], links[1], True)
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_lead = None, None
+                key, node, size_class = key[order], node[order], size_class[order]
+                lead = np.concatenate([[True], key[1:] != key[:-1]])
+                several = ~lead | np.concatenate([~lead[1:], [False]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (key, node, size_class, several, lead)],
+                    names=["key", "node", "size_class", "several", "lead"],
+                )
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        same = np.array([_blocks_of_class(c, percent)[2] for c in range(len(_CLASS_LOWS) - 1)])
+        alone, known = None, None  # the last run so far: its only set, or that it has several
         for batch in batches:
-            linked = batch.column("linked").to_numpy(zero_copy_only=False)
-            x, y = (batch.column(c).to_numpy() for c in ("x", "y"))
-            yield _rows(x[linked], y[linked], True)
-            key, node = x[~linked], y[~linked]
-            if len(key):
-                first = np.concatenate([[key[0] != last_key], key[1:] != key[:-1]])
-                leads = np.concatenate([[last_lead or 0], node[first]])
-                lead = leads[np.cumsum(first)]
-                last_key, last_lead = key[-1], lead[-1]
-                yield _rows(node[~first], lead[~first], True)
-
-    def _rows(x: np.ndarray, y: np.ndarray, linked: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(x), pa.array(y), pa.array(np.full(len(x), linked))], names=["x", "y", "linked"]
-        )
-
-    schema = "x long, y long, linked boolean"
-    dealt = documents.select("text").mapInArrow(blocks, schema).repartition("x").sortWithinPartitions("linked", "x")
-    return dealt.mapInArrow(runs, schema).select(F.col("x").alias("u"), F.col("y").alias("v")).distinct()
+            key, node, size_class = (batch.column(c).to_numpy() for c in ("key", "node", "size_class"))
+            several = batch.column("several").to_numpy(zero_copy_only=False)
+            if not len(key):
+                continue
+            if alone is not None:
+                key, node, size_class, several = (
+                    np.concatenate([[x], rest]) for x, rest in zip(alone, (key, node, size_class, several))
+                )
+            first = np.concatenate([[True], key[1:] != key[:-1]])
+            start = np.flatnonzero(first)
+            met = np.minimum.reduceat(node, start) != np.maximum.reduceat(node, start)
+            met |= np.logical_or.reduceat(several, start)
+            met[0] |= key[0] == known
+            alone = None if met[-1] else (key[-1], node[-1], size_class[-1], False)
+            known = key[-1] if met[-1] else None
+            new = first | np.concatenate([[True], node[1:] != node[:-1]])
+            keep = met[np.cumsum(first) - 1] & new
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[keep]), pa.array(node[keep]), pa.array(size_class[keep].astype(np.int32)),
+                 pa.array(same[size_class[keep]])],
+                names=["key", "node", "size_class", "same"],
+            )
+
+    place = F.when(F.col("lead"), F.col("key")).otherwise(F.xxhash64("key", "node"))
+    return (
+        documents.select("text").mapInArrow(blocks, schema).repartition(place).sortWithinPartitions("key", "node")
+        .mapInArrow(shared, "key long, node long, size_class int, same long")
+    )
+
+
+def _meetings(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (u, v) between n-gram sets that may be similar.
+
+    Two similar sets have at least ``same`` blocks in common. Order the blocks of each set by
+    how many sets have them: after leaving out the last ``same`` - 1, at least one common
+    block is left in both. So sets meet over their rarest blocks, not over passages that many
+    documents quote, and a set with fewer shared blocks meets none.
+    """
+    own = Window.partitionBy("node", "size_class")
+    shared = _shared_blocks(documents, words, percent).repartition("node").distinct()
+    shared = cut_lineage(shared.withColumn("n", F.count(F.lit(1)).over(own)).where("n >= same").drop("n"))
+    holders = shared.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("v")).where("holders > 1")
+    ranked = shared.join(holders, "key").select(
+        F.col("node").alias("u"), "v", "same", F.count(F.lit(1)).over(own).alias("n"),
+        F.row_number().over(own.orderBy("holders", "key")).alias("place"),
+    )
+    return ranked.where("place <= n - same + 1").select("u", "v").distinct()
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
