@@ -296,7 +296,7 @@ def _place(grouped: DataFrame, percent: int) -> DataFrame:
     large = tiles(grouped, "group_id").select("group_id", (F.col("n_tiles") > 1).alias("large"))
     lows = F.array(*[F.lit(int(low)) for low in _CLASS_LOWS])
     size_class = F.when(F.col("large"), F.size(F.filter(lows, lambda low: low <= F.col("n")))).otherwise(0)
-    classed = cut_lineage(grouped.join(large, "group_id").withColumn("size_class", size_class).drop("large"))
+    classed = cut_lineage(join_small(grouped, large, "group_id").withColumn("size_class", size_class).drop("large"))
     cells = tiles(classed, "group_id", "size_class")
     # A group has one cell per size class at most.
     all_cells = cells.groupBy("group_id").agg(
@@ -312,7 +312,7 @@ def _place(grouped: DataFrame, percent: int) -> DataFrame:
         F.sequence(F.lit(0).cast("long"), c["n_tiles"] - 1), lambda t: number(c["size_class"], t)
     )))
     own = number(F.col("size_class"), F.pmod(F.xxhash64("node"), F.col("n_tiles")))
-    return classed.join(cells, ["group_id", "size_class"]).join(all_cells, "group_id").select(
+    return join_small(join_small(classed, cells, ["group_id", "size_class"]), all_cells, "group_id").select(
         *grouped.columns, own.alias("tile"), others.alias("others")
     )
 
