@@ -64,6 +64,29 @@ def test_ties_are_broken_by_id(spark):
     assert [o for _, o in got] == sorted(o for _, o in got)
 
 
+def test_ids_with_a_zero_factor_get_the_smallest_ids(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+
+    from riffle.operators import topk
+
+    # Made-up plays: artist 50 has only a zero count, so its factor is all zero.
+    rows = [(u, i, float(1 + (u * i) % 7)) for u in range(1, 41) for i in range(10, 16)] + [(3, 50, 0.0)]
+    df = spark.createDataFrame(rows, "user_id int, artist_id int, play_count float")
+    model = ALS(implicitPrefs=True, rank=3, maxIter=2, seed=1, userCol="user_id", itemCol="artist_id",
+                ratingCol="play_count").fit(df)
+    assert set(model.itemFactors.where("id = 50").first().features) == {0.0}
+    fetched = []
+    fetch = topk._fetch
+    monkeypatch.setattr(topk, "_fetch", lambda *args: fetched.append(args[2]) or fetch(*args))
+    ids = spark.createDataFrame([(50,)], "artist_id int")
+    got = exact_top_k(model, ids, 3, 40, by_user=False).collect()
+    assert sorted((r.rank, r.other, r.score) for r in got) == [(1, 1, 0.0), (2, 2, 0.0), (3, 3, 0.0)]
+    out = spark.createDataFrame([(50, 1), (50, 3)], "id int, other int")
+    got = exact_top_k(model, ids, 3, 40, by_user=False, exclude=out).collect()
+    assert sorted((r.rank, r.other) for r in got) == [(1, 2), (2, 4), (3, 5)]
+    assert fetched == []
+
+
 def test_excluding_played(spark, fitted):
     plays, model, users, items = fitted
     played = plays.select(F.col("user_id").alias("id"), F.col("artist_id").alias("other")).distinct()
