@@ -131,6 +131,15 @@ def load_terrain_observations(spark: SparkSession, data_dir: str, output_dir: st
     return write_table(T.labelled(checked), f"{out}/observations")
 
 
+def ingest_terrain_csv(spark: SparkSession, paths: list[str] | str, output_dir: str | None = None) -> DataFrame:
+    """Read headerless terrain exports, and write the lines that are not 55 integers or empty
+    fields to a ``quarantine`` table with their text."""
+    out = output_dir or run_folder(spark, "ingest_terrain_csv")
+    rows, malformed = T.read_terrain_csv(spark, paths)
+    malformed.write.parquet(f"{out}/quarantine")
+    return rows
+
+
 def decode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terrain row with its 44 flags replaced by two codes: 54 features become 12."""
     return decode_cells(terrain_cells(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riffle.plans import catalogue
+from riffle.plans import catalogue, classifier
 from riffle.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def test_plays_and_quarantine_hold_every_line(spark, sf0001, scratch_dir):
 
 
 def test_strict_mode_fails_on_the_dirty_dump(spark, sf0001, scratch_dir):
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="invalid play line"):
         catalogue.ingest_play_counts(spark, sf0001, output_dir=scratch_dir, strict=True).count()
 
 
@@ -30,3 +30,15 @@ def test_name_and_alias_line_counts(spark, sf0001, scratch_dir):
     counts = spark.read.parquet(f"{scratch_dir}/a/line_counts").first()
     assert counts.n_lines == read_table(spark, sf0001, "alias_lines").count()
     assert aliases.agg({"n_lines": "sum"}).first()[0] == counts.n_kept
+
+
+def test_malformed_terrain_lines_are_quarantined(spark, scratch_dir):
+    # Lines made up for the test: a good one, one with empty fields, and three malformed ones.
+    good, sparse = ",".join(["7"] * 55), "7" + "," * 54
+    bad = [",".join(["7"] * 54), ",".join(["7"] * 54 + ["7.5"]), ",".join(["99999999999"] + ["7"] * 54)]
+    spark.createDataFrame([(x,) for x in [good, sparse, *bad]], "value string").write.text(f"{scratch_dir}/export")
+    rows = classifier.ingest_terrain_csv(spark, f"{scratch_dir}/export", f"{scratch_dir}/out").collect()
+    assert sorted((r.elevation, r.cover_type) for r in rows if r.cover_type) == [(7, 7.0)]
+    assert [r.elevation for r in rows if r.cover_type is None] == [7]
+    quarantine = spark.read.parquet(f"{scratch_dir}/out/quarantine")
+    assert sorted(r.value for r in quarantine.collect()) == sorted(bad)
