@@ -8,6 +8,8 @@ session's checkpoint directory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from riffle.sources.lines import (
     parse_name_lines,
 )
 from riffle.sources.tables import read_table
+from riffle.sources.text_exports import read_export
 
 # Size of the HyperLogLog sketches for listener estimates: 2^14 registers, a relative
 # standard error near 0.8%.
@@ -56,6 +59,22 @@ def most_active_users(plays: DataFrame, n: int) -> DataFrame:
 # ---------------------------------------------------------------- ingestion
 
 
+def ingest_text_exports(spark: SparkSession, folders: dict[str, str], output_dir: str | None = None) -> DataFrame:
+    """Read raw exports, each a folder of text files, and write one line table per export.
+
+    ``folders`` maps the name of an export to its folder. Returns the lines of all of them:
+    (export, src_file, line_id, value), where line_id ascends in file order.
+    """
+    out = output_dir or run_folder(spark, "ingest_text_exports")
+    tables = [
+        write_table(read_export(spark, folder, f"{out}/staging/{name}"), f"{out}/{name}").select(
+            F.lit(name).alias("export"), "src_file", "line_id", "value"
+        )
+        for name, folder in folders.items()
+    ]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def ingest_play_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                        strict: bool = False) -> DataFrame:
     """Parse the play dump, quarantine invalid lines and write the canonical plays table.

@@ -20,7 +20,7 @@ from riffle.operators.plays import merge_pairs, pair_folds, pair_split
 from riffle.operators.sampling import sample_negatives
 from riffle.operators.topk import exact_top_k
 from riffle.plans.catalogue import artist_catalogue, latest_names, load_plays, most_active_users
-from riffle.session import cut_lineage, run_folder, write_table
+from riffle.session import cut_lineage, path_exists, run_folder, write_table
 from riffle.sources.tables import read_table
 
 
@@ -170,6 +170,40 @@ def recommend_for_one_user(spark: SparkSession, data_dir: str, user_id: int | No
     return top.select("rank", F.col("other").alias("artist_id"), "score")
 
 
+def load_model(spark: SparkSession, model_dir: str) -> ALSModel:
+    """The model that :func:`export_latent_factors` saved; an error if any part is missing."""
+    for part in ("metadata", "userFactors", "itemFactors"):
+        if not path_exists(spark, f"{model_dir}/{part}/_SUCCESS"):
+            raise FileNotFoundError(f"no complete recommender model at {model_dir}: {part} is missing or unfinished")
+    return ALSModel.load(model_dir)
+
+
+def recommend_from_model(spark: SparkSession, model_dir: str, users: list[int] | None = None, k: int = 5) -> DataFrame:
+    """Top-k artists (user_id, rank, artist_id, score) from a saved model, without a fit.
+
+    ``users`` names the users to serve, all of the model by default; unknown ones and None
+    give no rows.
+    """
+    model = load_model(spark, model_dir)
+    if users is None:
+        wanted = model.userFactors.select(F.col("id").alias("user_id"))
+    else:
+        wanted = spark.createDataFrame([(int(u),) for u in users if u is not None], "user_id int")
+    top = exact_top_k(model, wanted, k, _n_items(model))
+    return top.select(F.col("id").alias("user_id"), "rank", F.col("other").alias("artist_id"), "score")
+
+
+def recommend_from_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                               users: list[int] | None = None, k: int = 5) -> DataFrame:
+    """Serve recommendations from the model at ``model_dir``. Without one, the model of
+    ``data_dir`` is fitted and saved first, then loaded from where it was saved."""
+    if model_dir is None:
+        out = run_folder(spark, "recommend_from_saved_model")
+        export_latent_factors(spark, data_dir, output_dir=out)
+        model_dir = f"{out}/model"
+    return recommend_from_model(spark, model_dir, users, k)
+
+
 def history_vs_recommendations(spark: SparkSession, data_dir: str, users: list[int] | None = None,
                                seed: int = 42) -> DataFrame:
     """Each requested user's played artists beside the user's top-5 recommendations.
@@ -247,7 +281,7 @@ def held_out_auc(model: ALSModel, positives: DataFrame, negatives: DataFrame, co
     return per_user_auc(scored.select("user_id", F.col("score").cast("double").alias("score"), "is_positive"))
 
 
-def _negatives_for(plays: DataFrame, positives: DataFrame, seed: int) -> DataFrame:
+def negatives_for(plays: DataFrame, positives: DataFrame, seed: int) -> DataFrame:
     catalogue = cut_lineage(artist_catalogue(plays).select("artist_id", "artist_idx"))
     return sample_negatives(positives, catalogue, catalogue.count(), seed)
 
@@ -259,7 +293,7 @@ def evaluate_recommender_auc(spark: SparkSession, data_dir: str, seed: int = 42,
     split = cut_lineage(pair_split(load_plays(spark, data_dir), seed))
     model = fit_implicit_als(split.where(F.col("side") == "train"), params, seed)
     test = split.where(F.col("side") == "test")
-    negatives = _negatives_for(split, test, seed)
+    negatives = negatives_for(split, test, seed)
     result = mean_auc(held_out_auc(model, test, negatives, cold_start))
     return result.select(F.lit(cold_start).alias("cold_start"), "mean_auc", "n_users")
 
@@ -287,7 +321,7 @@ def tune_als_grid(spark: SparkSession, data_dir: str, seed: int = 42, output_dir
     split = cut_lineage(pair_split(load_plays(spark, data_dir), seed))
     train = cut_lineage(split.where(F.col("side") == "train"))
     test = split.where(F.col("side") == "test")
-    negatives = cut_lineage(_negatives_for(split, test, seed))
+    negatives = cut_lineage(negatives_for(split, test, seed))
     trials = []
     best: tuple[float, ALSModel] | None = None
     for rank in GRID_RANKS:
