@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from riffle.operators.auc import mean_auc, per_user_auc
 from riffle.operators.joins import join_small
-from riffle.operators.plays import merge_pairs, pair_folds, pair_split
+from riffle.operators.neighbours import nearest_by_cosine
+from riffle.operators.plays import canonical_plays, merge_pairs, pair_folds, pair_split
 from riffle.operators.sampling import sample_negatives
 from riffle.operators.topk import exact_top_k
 from riffle.plans.catalogue import artist_catalogue, latest_names, load_plays, most_active_users
@@ -204,6 +205,25 @@ def recommend_from_saved_model(spark: SparkSession, data_dir: str, model_dir: st
     return recommend_from_model(spark, model_dir, users, k)
 
 
+def similar_artists(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, params: AlsParams = TUNED,
+                    output_dir: str | None = None) -> DataFrame:
+    """Write the ``k`` artists most alike to each artist, by the cosine of their factors,
+    with names. The model is fitted on ``taste_lines``, whose listeners keep to their tastes."""
+    out = output_dir or run_folder(spark, "similar_artists")
+    plays = canonical_plays(read_table(spark, data_dir, "taste_lines"), read_table(spark, data_dir, "alias_lines"))
+    model = fit_implicit_als(plays, params, seed)
+    near = nearest_by_cosine(model.itemFactors, k).withColumnRenamed("other", "similar_id")
+    names = latest_names(read_table(spark, data_dir, "artist_lines")).withColumnsRenamed(
+        {"artist_id": "similar_id", "name": "similar_name"}
+    )
+    return write_table(
+        near.join(names, "similar_id", "left").select(
+            F.col("id").alias("artist_id"), "rank", "similar_id", "similar_name", "similarity"
+        ),
+        f"{out}/similar_artists",
+    )
+
+
 def history_vs_recommendations(spark: SparkSession, data_dir: str, users: list[int] | None = None,
                                seed: int = 42) -> DataFrame:
     """Each requested user's played artists beside the user's top-5 recommendations.
