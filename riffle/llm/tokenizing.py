@@ -62,9 +62,10 @@ def id_encoder(tokenizer_json: bytes, spaces_separate: bool) -> Callable[[str],
             return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
         def encode_word(word: str) -> bytes:
-            # A letter or digit and a full stop or comma after it are always apart, and plain
-            # letters have the ids of their lower case unless they spell a special token.
-            if len(word) > 1 and word[-1] in _CLOSED and word[-2].isalnum():
+            # A plain letter or digit and a full stop or comma after it are always apart; other
+            # letters can end in a combining mark, which joins them. Plain letters have the ids
+            # of their lower case unless they spell a special token.
+            if len(word) > 1 and word[-1] in _CLOSED and word[-2].isascii() and word[-2].isalnum():
                 return words[word[:-1]] + words[word[-1]]
             lower = word.lower()
             if lower != word and word.isascii() and "<" not in word:

@@ -33,7 +33,8 @@ def test_encoding_by_words_equals_the_library():
     library = Tokenizer.from_str(WORDS.decode())
     by_words = id_encoder(WORDS, spaces_separate=True)
     for text in ["It's fine, isn't it? 12.5%", "ÉTÉ é H̱ ΣΑΣ", "<|endoftext|>a <|ENDOFTEXT|>", "a b c\x85d\x1fe",
-                 " \n", "", "don't. 'S X.Y, Z.,", "中文。字", "a\x00b"]:
+                 " \n", "", "don't. 'S X.Y, Z.,", "中文。字", "a\x00b",
+                 "BELEDİYESİ. İ, é.", "\u0958. a\u09dc, \u0a5e. \ufb2a,"]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(by_words(text), dtype="<u4").tolist() == ids, text
 
