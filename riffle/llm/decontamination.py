@@ -1,8 +1,9 @@
 """Finding benchmark passages inside training documents.
 
 A passage is looked for in windows as long as the benchmark item. Every window and item gets
-a 64-bit SimHash of its weighted shingles; an index over blocks of the fingerprint finds all
-items within a Hamming radius of a window, and their exact weighted similarity decides.
+a 64-bit SimHash of its weighted shingles, and a plain one where their weights differ; an
+index over blocks of the fingerprints finds all items within a Hamming radius of a window, and
+their exact similarity decides.
 
 A window can only reach the similarity if it shares shingles with the item, so windows are
 made only where a document has one, placed so that the shared shingle lies where the item
@@ -42,12 +43,12 @@ def _shingles(words: str, start: Column, n_words: Column) -> Column:
     return F.array_distinct(F.transform(places, lambda i: _shingle_at(words, i)))
 
 
-def _simhash(weighted: Column) -> Column:
+def _simhash(weighted: Column, plain: bool) -> Column:
     """The SimHash of an array of (shingle, weight): bit b is set where the weights of the
-    shingles with that bit outweigh the others."""
+    shingles with that bit outweigh the others. All weigh the same if it is ``plain``."""
 
     def bit(b: Column) -> Column:
-        signed = F.transform(weighted, lambda s: s["weight"] * (F.getbit(s["shingle"], b) * 2 - 1))
+        signed = F.transform(weighted, lambda s: (F.lit(1.0) if plain else s["weight"]) * (F.getbit(s["shingle"], b) * 2 - 1))
         total = F.aggregate(signed, F.lit(0.0), lambda a, x: a + x)
         return F.when(total > 0, F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
 
@@ -64,20 +65,32 @@ def _block_values(fingerprint: Column) -> Column:
 
 
 def _weighted(rows: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``weighted``: an array of (shingle, weight) from one of shingles. A
-    shingle that no item has weighs 1."""
+    """``keys``, ``weighted``: an array of (shingle, weight) from one of shingles, with a null
+    weight where no item has the shingle, and ``prints``: its fingerprints. In these, such
+    shingles have the mean weight of the others."""
     each = rows.select(*keys, F.explode("shingles").alias("shingle")).join(weights, "shingle", "left")
-    pair = F.struct("shingle", F.coalesce("weight", F.lit(1.0)).alias("weight"))
-    return each.groupBy(*keys).agg(F.array_sort(F.collect_set(pair)).alias("weighted"))
+    sets = each.groupBy(*keys).agg(
+        F.array_sort(F.collect_set(F.struct("shingle", "weight"))).alias("weighted"), F.avg("weight").alias("_mean")
+    ).withColumn("_filled", F.transform("weighted", lambda s: F.struct(
+        s["shingle"].alias("shingle"), F.coalesce(s["weight"], "_mean", F.lit(1.0)).alias("weight")
+    )))
+    filled = F.col("_filled")
+    plain = _simhash(filled, plain=True)
+    prints = F.when(F.size(F.array_distinct(filled["weight"])) == 1, F.array(plain)).otherwise(
+        F.array_distinct(F.array(plain, _simhash(filled, plain=False)))
+    )
+    return sets.select(*keys, "weighted", prints.alias("prints"))
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, start_word, n_words, similarity) for each passage of an item in a
     document, the most similar window of each document and item.
 
-    Words are runs of letters and digits in lower case. Similarity is the weight of the
-    five-word shingles that window and item share, as a part of the weight of all they have;
-    a shingle weighs 1 / the number of items with it, so stock phrases count little. Items
+    Words are runs of letters and digits in lower case. Similarity is the part of all their
+    five-word shingles that window and item share, by number or by weight, whichever is more.
+    A shingle weighs 1 / the number of different item texts with it, so changes to stock
+    phrases count little; one that the item lacks weighs at most the mean of the item's own.
+    By number, slightly changed passages are found also where many items are alike. Items
     with fewer than five words are too short to tell from chance and match nothing, as do
     empty and null texts. Repeated items and documents give one row. Rows with a null doc_id
     or item_id are left out, and other columns are not used.
@@ -92,8 +105,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: f
     # A similar window lacks less than a ninth of the item's shingles, so looking at every
     # fourth place (more often for short items) still meets one that both have.
     stride = max(1, min(4, (shortest - SHINGLE_WORDS + 1) // 3)) if similarity >= 0.8 else 1
-    weights = cut_lineage(items.select("item_id", F.explode("shingles").alias("shingle")).distinct().groupBy("shingle")
-                          .agg((1 / F.count(F.lit(1))).alias("weight")))
+    weights = cut_lineage(items.select("words", "shingles").distinct().select(F.explode("shingles").alias("shingle"))
+                          .groupBy("shingle").agg((1 / F.count(F.lit(1))).alias("weight")))
     places = items.select("n_words", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.col("n_words") - SHINGLE_WORDS), lambda i: _shingle_at("words", i)
     )).alias("item_place", "shingle")).distinct()
@@ -123,29 +136,38 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: f
         "doc_id", "text_id", "start_word", "n_words", _shingles("words", F.col("start_word"), F.col("n")).alias("shingles")
     )
     window = ["doc_id", "text_id", "start_word", "n_words"]
-    prints = cut_lineage(_weighted(windows, weights, window).withColumn("print", _simhash(F.col("weighted"))))
-    item_prints = cut_lineage(
-        _weighted(items, weights, ["item_id", "n_words"]).withColumn("item_print", _simhash(F.col("weighted")))
+    prints = cut_lineage(_weighted(windows, weights, window))
+    item_prints = cut_lineage(_weighted(items, weights, ["item_id", "n_words"]))
+    changed = item_prints.select("item_id", "n_words", F.explode("prints").alias("item_print")).select(
+        "*", F.explode(_block_values(F.col("item_print"))).alias("b")
     )
-    changed = item_prints.select("item_id", "n_words", "item_print", F.explode(_block_values(F.col("item_print"))).alias("b"))
     index = changed.select(
         "item_id", "n_words", "item_print", F.col("b.block").alias("block"),
         F.explode(F.transform(F.array(*map(F.lit, _MASKS)), lambda m: F.col("b.value").bitwiseXOR(m.cast("long")))).alias("value"),
     )
     near = (
-        prints.select(*window, "print", F.explode(_block_values(F.col("print"))).alias("b"))
+        prints.select(*window, F.explode("prints").alias("print"))
+        .select("*", F.explode(_block_values(F.col("print"))).alias("b"))
         .select(*window, "print", "b.*").join(index, ["n_words", "block", "value"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select(*window, "item_id").distinct()
     )
 
-    def total(weighted: str) -> Column:
-        return F.aggregate(F.col(weighted), F.lit(0.0), lambda a, s: a + s["weight"])
+    def total(weights: Column) -> Column:
+        return F.aggregate(weights, F.lit(0.0), lambda a, w: a + w)
 
     both = near.join(prints, window).join(
-        item_prints.select("item_id", "n_words", F.col("weighted").alias("item_weighted")), ["item_id", "n_words"]
-    ).withColumn("shared", F.array_intersect("weighted", "item_weighted"))
-    share = total("shared") / (total("weighted") + total("item_weighted") - total("shared"))
+        item_prints.select("item_id", "n_words", F.col("weighted").alias("item_weighted"),
+                           total(F.col("weighted.weight")).alias("item_weight")), ["item_id", "n_words"]
+    ).withColumn("shared", F.array_intersect("weighted", "item_weighted")).withColumn(
+        "other", F.array_except("weighted", "item_weighted")
+    )
+    mean = F.col("item_weight") / F.size("item_weighted")
+    other = total(F.transform("other", lambda s: F.least(s["weight"], mean)))  # the mean for a null weight
+    share = F.greatest(
+        F.size("shared") / (F.size("item_weighted") + F.size("other")),
+        total(F.col("shared.weight")) / (F.col("item_weight") + other),
+    )
     found = both.select("doc_id", "item_id", "start_word", "n_words", share.alias("similarity")).where(
         F.col("similarity") >= similarity
     )

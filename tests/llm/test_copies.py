@@ -122,3 +122,19 @@ def test_benchmark_passages(spark, documents, no_documents):
     assert 0.8 <= found[3, 1].similarity < 1
     assert benchmark_passages(no_documents, benchmark).collect() == []
     assert benchmark_passages(documents, benchmark.limit(0)).collect() == []
+
+
+def test_changed_passages_of_repeated_items(spark):
+    from conftest import passage
+
+    def with_word(seed, word):
+        words = passage(seed, 54).split()
+        words[20] = word
+        return " ".join(words)
+
+    items = [(i, passage(31, 54)) for i in range(10)] + [(10 + i, with_word(32, f"choice{i}")) for i in range(10)]
+    texts = [(1, with_word(31, "other")), (2, passage(33, 90) + " " + with_word(32, "other")), (3, passage(34, 90))]
+    found = benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, i) for i in range(10)} | {(2, i) for i in range(10, 20)}
+    assert all(0.8 <= r.similarity < 1 for r in found)
