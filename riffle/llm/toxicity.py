@@ -28,8 +28,8 @@ from riffle.llm.tokenizing import Remembered
 from riffle.operators.joins import join_small
 from riffle.sources.tables import read_table
 
-# What is learnt from, at most: labelled documents of each class, and characters of each.
-FIT_TOXIC, FIT_CLEAN, FIT_CHARACTERS = 1500, 1500, 10_000
+# What is learnt from, at most: labelled documents of each class, and characters of a class in all.
+FIT_TOXIC, FIT_CLEAN, FIT_CHARACTERS = 1500, 1500, 15_000_000
 # Words that the field itself is fitted to, at most; cues come from all of the above.
 FIT_WORDS = 400_000
 # Words in one piece of work of the forward-backward pass.
@@ -230,8 +230,9 @@ def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
 
 def fit_from_labels(documents: DataFrame, labels: DataFrame, usable: Column | None = None) -> ToxicityModel:
     """Fit to a bounded sample of labelled documents: up to ``FIT_TOXIC`` toxic and
-    ``FIT_CLEAN`` clean ones of at most ``FIT_CHARACTERS`` characters, those with the
-    smallest hash of their doc_id. ``usable`` is a condition on doc_id that they must meet.
+    ``FIT_CLEAN`` clean ones of any length, those with the smallest hash of their doc_id.
+    Fewer are taken where they are long: none after ``FIT_CHARACTERS`` characters of a class
+    are reached. ``usable`` is a condition on doc_id that they must meet.
     Labels that are null, or given twice with different values, are not used."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     if usable is not None:
@@ -239,15 +240,21 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame, usable: Column | No
     known = known.groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("_most")).where(
         "toxic = _most"
     ).select("doc_id", "toxic")
-    short = documents.select("doc_id", "text").where(F.length("text") <= FIT_CHARACTERS)
-    rows = join_small(short, known, "doc_id")
+    rows = join_small(documents.select("doc_id", "text").where("text IS NOT NULL"), known, "doc_id")
     found = {row["toxic"]: row["n"] for row in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     place, sample = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES)), []
     for value, most in ((1, FIT_TOXIC), (0, FIT_CLEAN)):
         # Only hashes so small that about twice the sample has them are sent to be sorted.
         below = int(2 * most / max(1, found.get(value, 0)) * _PLACES)
-        near = rows.where((F.col("toxic") == value) & (place < below))
-        sample += near.orderBy(place, "doc_id", "text").limit(most).collect()
+        near = rows.where((F.col("toxic") == value) & (place < below)).withColumn("_place", place)
+        order = ["_place", "doc_id", F.xxhash64("text")]
+        # Lengths first, so that only texts that are taken are sorted and sent.
+        sizes = near.select("_place", "doc_id", F.xxhash64("text").alias("_text"), F.length("text").alias("_size"))
+        first = sizes.orderBy("_place", "doc_id", "_text").limit(most).collect()
+        before = np.cumsum([0, *(row["_size"] for row in first)])[:-1]
+        taken = int((before < FIT_CHARACTERS).sum())
+        if taken:
+            sample += near.where(F.col("_place") <= first[taken - 1]["_place"]).orderBy(*order).limit(taken).collect()
     return fit_toxicity([row["text"] for row in sample], [row["toxic"] for row in sample])
 
 
