@@ -16,43 +16,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffle.llm.tokenizing import Remembered, tokenizer_file
+from riffle.llm.tokenizing import Remembered, held_by_worker, tokenizer_file
 from riffle.sources.tables import read_table
 
 SPACE = "▁"  # how the pieces write a space; a text that holds it means a space too
 _PART = re.compile(" +[^ ]*")
-_COUNTERS: dict[int, Callable[[str], tuple[np.ndarray, np.ndarray]]] = {}
 
 
 def prefix_counter(model: bytes) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
     """A function from a text to the ends of its words (in code points, with the spaces
     before them) and the token count of the text up to each. ``model`` is a SentencePiece
     model whose pieces have spaces only in front."""
-    key = hash(model)
-    if key not in _COUNTERS:
-        import sentencepiece
-
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        names = [pieces.id_to_piece(i) for i in range(len(pieces))]
-        if any(SPACE in name.lstrip(SPACE) for name in names):
-            raise ValueError("a piece of this model reaches across a space")
-        one_space = len(pieces.encode("a ")) - len(pieces.encode("a"))
-
-        def count(part: str) -> int:
-            # The library itself puts a space before a text, unless the text is empty.
-            return len(pieces.encode(part[1:])) if len(part) > 1 else one_space
-
-        parts = Remembered(count)
-
-        def prefixes(text: str) -> tuple[np.ndarray, np.ndarray]:
-            if not text:
-                return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-            found = _PART.findall(" " + text.replace(SPACE, " "))
-            ends = np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found))) - 1
-            return ends, np.cumsum(np.fromiter(map(parts.__getitem__, found), dtype=np.int64, count=len(found)))
-
-        _COUNTERS[key] = prefixes
-    return _COUNTERS[key]
+    return held_by_worker(("prefix counts", hash(model)), lambda: _prefix_counter(model))
+
+
+def _prefix_counter(model: bytes) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+    import sentencepiece
+
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    names = [pieces.id_to_piece(i) for i in range(len(pieces))]
+    if any(SPACE in name.lstrip(SPACE) for name in names):
+        raise ValueError("a piece of this model reaches across a space")
+    one_space = len(pieces.encode("a ")) - len(pieces.encode("a"))
+
+    def count(part: str) -> int:
+        # The library itself puts a space before a text, unless the text is empty.
+        return len(pieces.encode(part[1:])) if len(part) > 1 else one_space
+
+    parts = Remembered(count)
+
+    def prefixes(text: str) -> tuple[np.ndarray, np.ndarray]:
+        if not text:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        found = _PART.findall(" " + text.replace(SPACE, " "))
+        ends = np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found))) - 1
+        return ends, np.cumsum(np.fromiter(map(parts.__getitem__, found), dtype=np.int64, count=len(found)))
+
+    return prefixes
 
 
 def prefix_token_counts(documents: DataFrame, model: bytes) -> DataFrame:

@@ -13,9 +13,11 @@ from collections.abc import Callable
 
 import numpy as np
 
-# Words remembered by each Python worker before it starts anew; about 200 MB.
-REMEMBERED_WORDS = 800_000
+# Words remembered before a table starts anew, and the longest word kept. Together they bound a
+# table to about 100 MB.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 48
 _CLOSED = ".,"
+_HELD: dict[tuple, object] = {}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -26,20 +28,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 class Remembered(dict):
-    """A dictionary that computes missing values and starts anew when it is full."""
+    """A dictionary that computes missing values and starts anew when it is full. Values of
+    long keys are computed each time, so its size has a bound in bytes."""
 
     def __init__(self, compute: Callable[[str], object], most: int = REMEMBERED_WORDS):
         super().__init__()
         self.compute, self.most = compute, most
 
     def __missing__(self, key: str):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(self) >= self.most:
+                self.clear()
+            self[key] = value
         return value
 
 
-_ENCODERS: dict[tuple[int, bool], Callable[[str], bytes]] = {}
+def held_by_worker(key: tuple, build: Callable[[], object]):
+    """What ``build`` makes, kept by this Python worker from task to task until it needs
+    another ``key``: a worker holds the words of one model or tokenizer at a time."""
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = build()
+    return _HELD[key]
 
 
 def id_encoder(tokenizer_json: bytes, spaces_separate: bool) -> Callable[[str], bytes]:
@@ -49,35 +60,36 @@ def id_encoder(tokenizer_json: bytes, spaces_separate: bool) -> Callable[[str],
     as those do that lower-case and mark word ends. Texts are then encoded by their words.
     A worker process keeps its encoder, and so its words, from task to task.
     """
-    key = (hash(tokenizer_json), spaces_separate)
-    if key not in _ENCODERS:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json.decode())
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(text: str) -> bytes:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-        def encode_word(word: str) -> bytes:
-            # A plain letter or digit and a full stop or comma after it are always apart; other
-            # letters can end in a combining mark, which joins them. Plain letters have the ids
-            # of their lower case unless they spell a special token.
-            if len(word) > 1 and word[-1] in _CLOSED and word[-2].isascii() and word[-2].isalnum():
-                return words[word[:-1]] + words[word[-1]]
-            lower = word.lower()
-            if lower != word and word.isascii() and "<" not in word:
-                return words[lower]
-            return encode(word)
-
-        words = Remembered(encode_word)
-        words[""] = b""
-
-        def encode_words(text: str) -> bytes:
-            plain = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
-            return b"".join([words[word] for word in plain.split(" ")])
-
-        _ENCODERS[key] = encode_words if spaces_separate else encode
-    return _ENCODERS[key]
+    return held_by_worker(("ids", hash(tokenizer_json), spaces_separate), lambda: _id_encoder(tokenizer_json, spaces_separate))
+
+
+def _id_encoder(tokenizer_json: bytes, spaces_separate: bool) -> Callable[[str], bytes]:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json.decode())
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def encode_word(word: str) -> bytes:
+        # A plain letter or digit and a full stop or comma after it are always apart; other
+        # letters can end in a combining mark, which joins them. Plain letters have the ids
+        # of their lower case unless they spell a special token.
+        if len(word) > 1 and word[-1] in _CLOSED and word[-2].isascii() and word[-2].isalnum():
+            return words[word[:-1]] + words[word[-1]]
+        lower = word.lower()
+        if lower != word and word.isascii() and "<" not in word:
+            return words[lower]
+        return encode(word)
+
+    words = Remembered(encode_word)
+    words[""] = b""
+
+    def encode_words(text: str) -> bytes:
+        plain = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
+        return b"".join([words[word] for word in plain.split(" ")])
+
+    return encode_words if spaces_separate else encode

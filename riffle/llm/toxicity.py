@@ -21,23 +21,24 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riffle.llm.tokenizing import Remembered
+from riffle.llm.tokenizing import Remembered, held_by_worker
 from riffle.operators.joins import join_small
 from riffle.sources.tables import read_table
 
 # What is learnt from, at most: labelled documents of each class, and characters of a class in all.
-FIT_TOXIC, FIT_CLEAN, FIT_CHARACTERS = 1500, 1500, 15_000_000
+FIT_TOXIC, FIT_CLEAN, FIT_CHARACTERS = 1500, 1500, 6_000_000
 # Words that the field itself is fitted to, at most; cues come from all of the above.
 FIT_WORDS = 400_000
-# Words in one piece of work of the forward-backward pass.
-CHAIN_WORDS = 1 << 20
+# Characters that go through the forward-backward pass together, unless one text is longer.
+CHAIN_CHARACTERS = 1 << 21
 TOXIC_SCORE = 0.3
 _EDGES = string.punctuation + "«»“”„…¡¿"
 _WORD = re.compile(r"\S+")
-_GAINS: dict[int, Remembered] = {}
 _PLACES = 1 << 30
 
 
@@ -206,7 +207,8 @@ def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     a document's words to its score. Where no form tells toxic from clean documents, every
     document scores the same, next to nothing."""
     toxic = np.array(toxic, dtype=bool)
-    worded = [text.split() for text in texts]
+    known: dict[str, str] = {}  # one object for each different word, however often it occurs
+    worded = [[known.setdefault(word, word) for word in text.split()] for text in texts]
     cues = _cues(worded, toxic)
     if not cues:
         return ToxicityModel({}, -30.0, np.ones((2, 2)))
@@ -258,13 +260,9 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame, usable: Column | No
     return fit_toxicity([row["text"] for row in sample], [row["toxic"] for row in sample])
 
 
-def tag_toxic_spans(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score, spans) per row: how likely the text is toxic, from 0 to 1, and the
-    (start, end) code points of the words that are more likely toxic than not.
-
-    An empty or null text has no evidence, so the lowest score, and no spans. Repeated rows and a null doc_id are
-    kept. Other columns of ``documents`` are not used.
-    """
+def _tagged(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(kept, score, spans) for rows of ``kept`` and ``text``. Without a column ``text``, it is
+    that field of ``kept``."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def score(texts: list[str], gains: Remembered) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
@@ -280,27 +278,46 @@ def tag_toxic_spans(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         return model.score(evidence), spans
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker process keeps the words it knows from task to task.
-        gains = _GAINS.setdefault(hash(frozenset(model.weights.items())), Remembered(model.gain))
+        key = ("toxicity", hash(frozenset(model.weights.items())), model.bias)
+        gains = held_by_worker(key, lambda: Remembered(model.gain))
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
+            kept = batch.column("kept")
+            column = batch.column("text") if batch.num_columns > 1 else pc.struct_field(kept, "text")
             low = 0
-            while low < len(texts):
-                high, size = low + 1, len(texts[low])
-                while high < len(texts) and size + len(texts[high]) <= 4 * CHAIN_WORDS:
-                    size += len(texts[high])
-                    high += 1
-                total, spans = score(texts[low:high], gains)
+            while low < len(column):
+                texts, size = [], 0
+                for text in column[low:]:
+                    size += len(text.as_py() or "")
+                    if texts and size > CHAIN_CHARACTERS:
+                        break
+                    texts.append(text.as_py() or "")
+                total, spans = score(texts, gains)
                 found = [[{"start": a, "end": b} for a, b in s] for s in spans]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[low:high], pa.array(total), pa.array(found, kind)],
-                    names=["doc_id", "score", "spans"],
+                    [kept[low: low + len(texts)], pa.array(total), pa.array(found, kind)], names=["kept", "score", "spans"]
                 )
-                low = high
+                low += len(texts)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        tag, "doc_id long, score double, spans array<struct<start: int, end: int>>"
-    )
+    found = StructType.fromDDL("score double, spans array<struct<start: int, end: int>>")
+    return rows.mapInArrow(tag, StructType([rows.schema["kept"], *found]))
+
+
+def tag_toxic_spans(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(doc_id, score, spans) per row: how likely the text is toxic, from 0 to 1, and the
+    (start, end) code points of the words that are more likely toxic than not.
+
+    An empty or null text has no evidence, so the lowest score, and no spans. Repeated rows and a null doc_id are
+    kept. Other columns of ``documents`` are not used.
+    """
+    tagged = _tagged(documents.select(F.col("doc_id").cast("long").alias("kept"), "text"), model)
+    return tagged.withColumnRenamed("kept", "doc_id")
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel, score: float = TOXIC_SCORE) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text scores below ``score``.
+    Each row is judged by its own text, whatever its doc_id; empty and null texts stay."""
+    tagged = _tagged(documents.select(F.struct("*").alias("kept")), model)
+    return tagged.where(F.col("score") < score).select("kept.*")
 
 
 def held_out() -> Column:
