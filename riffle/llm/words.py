@@ -71,6 +71,12 @@ def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
 def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts ``data[offsets[i]:offsets[i + 1]]``, and for each
     text the number of words before it (one entry more than there are texts)."""
+    hashes, starts = placed_word_hashes(data, offsets, kinds)
+    return hashes, np.searchsorted(starts, offsets, "left")
+
+
+def placed_word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, and where in ``data`` each word starts."""
     hashes, starts = [], []
     at, bounds = 0, np.unique(offsets)
     while at < len(data):
@@ -96,7 +102,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS
         at += step
     every = np.concatenate(starts) if starts else np.zeros(0, dtype=np.int64)
     all_hashes = np.concatenate(hashes) if hashes else np.zeros(0, dtype=np.uint64)
-    return all_hashes, np.searchsorted(every, offsets, "left")
+    return all_hashes, every
 
 
 def _word_end(data: np.ndarray, at: int, bounds: np.ndarray, kinds: np.ndarray) -> int:
