@@ -1,9 +1,9 @@
 """Phrases whose words occur together far more often than apart.
 
 All phrases of two to five words that occur often enough are counted exactly, with memory that does
-not grow with the text. A phrase can only be frequent if every pair of neighbours in it is, so three
-passes read the texts: the first counts words, the second pairs of frequent words by their hashes,
-and the third counts what is left. Which words and pairs are frequent travels to the tasks as a set
+not grow with the text. A phrase can only be frequent if every shorter run of words in it is, so three
+passes read the texts: the first counts words, the second runs of two and three frequent words by
+their hashes, and the third counts what is left. Which of them are frequent travels to the tasks as sets
 of bits of bounded size: where two share a bit, more is counted than needed, and nothing is missed.
 
 The third pass counts in a trie of word ids. Below each first word lies a hash table of what follows
@@ -115,16 +115,18 @@ def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _frequent_pairs(keys: np.ndarray, starts: np.ndarray, data: np.ndarray, offsets: np.ndarray,
-                    words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words are followed by another in the same piece of text, both frequent, and the keys of these pairs."""
+def _neighbours(keys: np.ndarray, starts: np.ndarray, data: np.ndarray, offsets: np.ndarray,
+                words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which words are followed by another in the same piece of text, both frequent, with keys for
+    these pairs, and for each pair and the next one, where they overlap, a key for the three words (else 0)."""
     if len(keys) < 2:
-        return np.zeros(0, dtype=np.int64), keys[:0]
+        return np.zeros(0, dtype=np.int64), keys[:0], keys[:0]
     marks = np.cumsum(_MARKS[data], dtype=np.int32)[starts]
     text = np.searchsorted(offsets, starts, "right")
     known = _holds(words, keys)
     first = np.flatnonzero((marks[1:] == marks[:-1]) & (text[1:] == text[:-1]) & known[1:] & known[:-1])
-    return first, mix(keys[first] * _PAIR + keys[first + 1])
+    pairs = mix(keys[first] * _PAIR + keys[first + 1])
+    return first, pairs, np.where(np.diff(first) == 1, mix(pairs[:-1] + pairs[1:] * _PAIR), 0).astype(np.uint64)
 
 
 def _bits(keys: DataFrame) -> np.ndarray:
@@ -179,24 +181,25 @@ def _word_bits(words: DataFrame) -> np.ndarray:
     return _bits(words.mapInArrow(key, "key long"))
 
 
-def _pair_bits(documents: DataFrame, words, least: int) -> np.ndarray:
-    """The pairs of frequent words that occur ``least`` times or more."""
+def _neighbour_bits(documents: DataFrame, words, least: int) -> np.ndarray:
+    """The runs of two and of three frequent words that occur ``least`` times or more."""
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = _languages(batch.column("lang"))
             for rows, data, offsets in text_slices(batch, "text"):
                 keys, starts = _word_keys(data, offsets, langs[rows])
-                found, n = np.unique(_frequent_pairs(keys, starts, data, offsets, words.value)[1], return_counts=True)
+                _, pairs, triples = _neighbours(keys, starts, data, offsets, words.value)
+                found, n = np.unique(np.concatenate([pairs, triples[triples > 0]]), return_counts=True)
                 yield _batch({"key": (found.view(np.int64), pa.int64()), "n": (n, pa.int64())})
 
-    counts = documents.mapInArrow(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = documents.mapInArrow(runs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return _bits(cut_lineage(counts.where(F.col("n") >= least).select("key")))
 
 
-def phrase_counts(documents: DataFrame, words, pairs) -> DataFrame:
-    """(lang, phrase, n) for all phrases of two to ``MOST_WORDS`` words whose neighbours are all in
-    the broadcast sets ``words`` and ``pairs``."""
+def phrase_counts(documents: DataFrame, words, neighbours) -> DataFrame:
+    """(lang, phrase, n) for all phrases of two to ``MOST_WORDS`` words of which all words, and all
+    runs of two and three, are in the broadcast sets ``words`` and ``neighbours``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
@@ -215,12 +218,14 @@ def phrase_counts(documents: DataFrame, words, pairs) -> DataFrame:
             langs = _languages(batch.column("lang"))
             for rows, data, offsets in text_slices(batch, "text"):
                 keys, starts = _word_keys(data, offsets, langs[rows])
-                first, pair_keys = _frequent_pairs(keys, starts, data, offsets, words.value)
-                first = first[_holds(pairs.value, pair_keys)]
+                first, pairs, triples = _neighbours(keys, starts, data, offsets, words.value)
+                frequent = _holds(neighbours.value, pairs)
+                first, on = first[frequent], frequent[1:] & frequent[:-1] & (triples > 0) & _holds(neighbours.value, triples)
                 if not len(first):
                     continue
-                # Neighbouring pairs form stretches of words; each is read from the text once.
-                breaks = np.flatnonzero(np.diff(first) > 1)
+                # Overlapping runs form stretches of words; each is read from the text once.
+                goes_on = np.append(on, False)[frequent][:-1]
+                breaks = np.flatnonzero(~goes_on)
                 low, high = first[np.concatenate([[0], breaks + 1])], first[np.concatenate([breaks, [len(first) - 1]])] + 2
                 ends = np.append(starts, len(data))[high]
                 text, plain = np.searchsorted(offsets, starts[low], "right") - 1, data.tobytes().translate(_PLAIN)
@@ -268,8 +273,8 @@ def collocations(documents: DataFrame, least: int = 100, contained_percent: int
     totals = words.where("word = ''").select("lang", F.col("n").alias("total"))
     frequent = words.where((F.col("word") != "") & (F.col("n") >= least))
     shared_words = spark.sparkContext.broadcast(_word_bits(frequent.select("lang", "word")))
-    shared_pairs = spark.sparkContext.broadcast(_pair_bits(texts, shared_words, least))
-    longer = phrase_counts(texts, shared_words, shared_pairs).where(F.col("n") >= least)
+    shared_runs = spark.sparkContext.broadcast(_neighbour_bits(texts, shared_words, least))
+    longer = phrase_counts(texts, shared_words, shared_runs).where(F.col("n") >= least)
     counts = write_table(
         frequent.withColumnRenamed("word", "phrase").unionByName(longer), f"{run_folder(spark, 'collocations')}/counts"
     )
