@@ -21,16 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffle.llm.tokenizing import Remembered, held_by_worker, tokenizer_file
+from riffle.llm.tokenizing import REMEMBERED_LENGTH, Remembered, held_by_worker, tokenizer_file
 from riffle.sources.tables import read_table
 
 SPACE = "▁"  # how the pieces write a space
 NEVER = float("-inf")  # the rank of a pair that is no piece
-# Words, and pairs of tokens, remembered before their tables start anew; about 180 and 50 MB.
-KNOWN_PARTS, KNOWN_PAIRS = 800_000, 500_000
+# Words, and pairs of tokens, remembered before their tables start anew; about 110 and 50 MB.
+KNOWN_PARTS, KNOWN_PAIRS = 500_000, 500_000
 _PART = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Characters of text encoded or decoded before their rows are handed on.
-SLICE_CHARACTERS = 1 << 21
+SLICE_CHARACTERS = 1 << 20
 
 
 class PieceEncoder:
@@ -102,12 +102,14 @@ class PieceEncoder:
             else:
                 j += 1
 
-    def last_tokens(self, word: str) -> list[int]:
+    def last_tokens(self, word: str) -> tuple[list[int], int, bytes]:
         """The last tokens of prefixes of ``word``, by the prefix's length: that of the whole word
-        and those it depends on, 0 for the others. Of the pieces that end a prefix, longer
-        ones are tried first."""
+        and those it depends on, 0 for the others. A prefix that was encoded before ends the
+        search; its length and ids come second and third. Of the pieces that end a prefix, longer ones are
+        tried first."""
         ending = dict(reversed(list(self.found.iter(word))))  # the longest match at each place
         last, apart, size = [0] * (len(word) + 1), self.apart, len(self.pieces)
+        known = {0: b""}
         open_at = [len(word)]
         while open_at:
             place = open_at[-1]
@@ -115,8 +117,12 @@ class PieceEncoder:
                 start = place - length
                 before = last[start]
                 if start and not before:
-                    open_at.append(start)
-                    break
+                    ids = self.parts.get(word[:start]) if start <= REMEMBERED_LENGTH else None
+                    if ids is None:
+                        open_at.append(start)
+                        break
+                    known[start] = ids
+                    before = last[start] = int.from_bytes(ids[-4:], "little")
                 pair = before * size + token
                 fits = apart.get(pair)
                 if fits is None:
@@ -125,7 +131,10 @@ class PieceEncoder:
                     last[place] = token
                     open_at.pop()
                     break
-        return last
+        place = len(word)
+        while place not in known:
+            place -= len(self.pieces[last[place]])
+        return last, place, known[place]
 
     def _know_pair(self, pair: int, before: int, token: int) -> bool:
         if len(self.apart) >= KNOWN_PAIRS:
@@ -135,16 +144,19 @@ class PieceEncoder:
 
     def _encode_part(self, part: str) -> bytes:
         """The ids of a word with the spaces before it, as little-endian 32-bit integers."""
-        cuts = [i for i in range(1, len(part)) if part[i - 1: i + 1] not in self.neighbours]
-        if cuts:
-            return b"".join([self.parts[part[a:b]] for a, b in zip([0, *cuts], [*cuts, len(part)])])
-        if len(part) == 1 and part not in self.ids:
-            return np.array([self.bytes[b] for b in part.encode()], dtype="<i4").tobytes()
-        last, ids, place = self.last_tokens(part), [], len(part)
-        while place:
+        word = part.lstrip(SPACE)
+        if not (word.isascii() and word.isalpha()):
+            cuts = [i for i in range(1, len(part)) if part[i - 1: i + 1] not in self.neighbours]
+            if cuts:
+                return b"".join([self.parts[part[a:b]] for a, b in zip([0, *cuts], [*cuts, len(part)])])
+            if len(part) == 1 and part not in self.ids:
+                return np.array([self.bytes[b] for b in part.encode()], dtype="<i4").tobytes()
+        last, start, known = self.last_tokens(part)
+        ids, place = [], len(part)
+        while place > start:
             ids.append(last[place])
             place -= len(self.pieces[last[place]])
-        return struct.pack(f"<{len(ids)}i", *reversed(ids))
+        return known + struct.pack(f"<{len(ids)}i", *reversed(ids))
 
     def encode(self, text: str) -> bytes:
         """All ids of ``text``, as little-endian 32-bit integers, without an end id."""

@@ -40,7 +40,7 @@ def test_odd_texts(text):
 
 def test_last_tokens_end_every_prefix():
     word = "▁international"
-    for length, token in enumerate(ENCODER.last_tokens(word)):
+    for length, token in enumerate(PieceEncoder(MODEL).last_tokens(word)[0]):
         if token:
             assert ids(word[1:length])[-1] == token
 
