@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from riffle.functions.hashing import seeded_unit
 from riffle.functions.onehot import first_hot
 from riffle.operators import metrics as M
+from riffle.operators.joins import join_small
+from riffle.operators.ordering import dense_index
 from riffle.session import cut_lineage, run_folder, write_table
 from riffle.sources import terrain as T
 from riffle.sources.tables import read_table
@@ -56,6 +58,12 @@ FOREST_TREE = TreeParams("entropy", 30, 40, 0.0)
 # Memory for the split statistics of one pass over the data; more lets a pass grow more
 # nodes of a deep tree at once.
 TREE_PASS_MEMORY_MB = 512
+# Rows that a deep tree or a forest is fitted to, at most. Their split statistics pass through the
+# driver once per level and grow with the tree, and so with these rows. Evaluation and prediction
+# always use every row.
+FIT_ROWS = 2_000_000
+# Side of the squares of land that are held out together, in metres.
+BLOCK_METRES = 5000
 # Rule-based predictions used to check the metric jobs: elevation thresholds per class.
 RULE_THRESHOLDS = [(3320, 7.0), (3050, 1.0), (2450, 2.0)]
 RULE_DEFAULT = 3.0
@@ -78,6 +86,13 @@ def fit_ready(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
+def fit_sample(rows: DataFrame, most: int | None = None) -> DataFrame:
+    """``rows``, or about ``most`` of them (``FIT_ROWS`` by default) chosen by a seeded hash of cell_id."""
+    most = FIT_ROWS if most is None else most
+    n = rows.count()
+    return rows if n <= most else rows.where(seeded_unit(SPLIT_SEED + 2, F.col("cell_id")) < F.lit(most / n))
+
+
 def observation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid labelled observations, checkpointed: every model fit reads them many times."""
     return fit_ready(T.observations(terrain_cells(spark, data_dir)))
@@ -302,7 +317,7 @@ def _search(train: DataFrame, grid: list[TreeParams], seed: int, parallelism: in
             admissible=lambda p: True) -> list[float | None]:
     """Validation accuracy of each admissible trial, fitted on a seeded 90% of ``train``."""
     inner = train.withColumn("_val", seeded_unit(seed + 1, F.col("cell_id")) < F.lit(INNER_SHARE))
-    fit_rows, val_rows = inner.where(~F.col("_val")), inner.where("_val")
+    fit_rows, val_rows = fit_sample(inner.where(~F.col("_val"))), inner.where("_val")
 
     def run(params: TreeParams) -> float | None:
         if not admissible(params):
@@ -340,7 +355,7 @@ def tune_decision_tree(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEE
     train, test = _split_for_ml(spark, data_dir, seed)
     scores = _search(train, TREE_GRID, seed, parallelism)
     best = _best(scores)
-    model = tree_classifier(TREE_GRID[best], seed).fit(train)
+    model = tree_classifier(TREE_GRID[best], seed).fit(fit_sample(train))
     with_assembly(model).write().save(f"{out}/best_tree")
     test_accuracy = _accuracy(model, test)
     return spark.createDataFrame(
@@ -371,7 +386,7 @@ def tune_categorical_tree(spark: SparkSession, data_dir: str, seed: int = SPLIT_
     best = _best(scores)
     test_accuracy = None
     if best is not None:
-        test_accuracy = _accuracy(tree_classifier(TREE_GRID[best], seed).fit(train), test)
+        test_accuracy = _accuracy(tree_classifier(TREE_GRID[best], seed).fit(fit_sample(train)), test)
     return spark.createDataFrame(
         _trial_rows(TREE_GRID, scores, best, test_accuracy, status=True),
         "impurity string, max_depth int, max_bins int, min_info_gain double, status string, "
@@ -385,7 +400,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED
     accuracy and held-out weighted F1."""
     out = output_dir or run_folder(spark, "fit_random_forest")
     train, test = _split_for_ml(spark, data_dir, seed)
-    model = forest_classifier(seed).fit(train)
+    model = forest_classifier(seed).fit(fit_sample(train))
     with_assembly(model).write().save(f"{out}/forest")
     test_pred = model.transform(test)
     return spark.createDataFrame(
@@ -399,10 +414,47 @@ def fit_random_forest(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED
     )
 
 
+def deal_blocks(cells: DataFrame, folds: int, seed: int, metres: int = BLOCK_METRES) -> DataFrame:
+    """``cells`` (easting, northing, ...) with ``fold`` and the ``block`` of land they lie in, without
+    cells that lack a coordinate. Whole blocks are dealt in a seeded order, so that the folds' numbers of blocks
+    differ by one at most, whatever the partitioning."""
+    block = F.struct(*[F.floor(F.col(c) / metres).alias(c[0]) for c in ("easting", "northing")])
+    placed = cells.where("easting IS NOT NULL AND northing IS NOT NULL").withColumn("block", block)
+    order = F.struct(F.xxhash64(F.lit(seed), "block.e", "block.n"), "block.e", "block.n")
+    blocks = dense_index(placed.select("block").distinct().withColumn("_order", order), "_order", "_place")
+    fold = (F.col("_place") % folds).cast("int")
+    return join_small(placed, blocks.select("block", fold.alias("fold")), "block")
+
+
+def spatial_block_validation(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = SPLIT_SEED,
+                             metres: int = BLOCK_METRES) -> DataFrame:
+    """Cross-validate the forest by area: each fold holds whole blocks of land, and the forest fitted on the
+    others predicts it, beside always guessing their commonest class."""
+    located = T.observations(terrain_cells(spark, data_dir)).join(read_table(spark, data_dir, "cell_locations"), "cell_id")
+    cells = write_table(deal_blocks(located, folds, seed, metres), f"{run_folder(spark, 'spatial_block_validation')}/cells")
+    sizes = {r["fold"]: r for r in cells.groupBy("fold").agg(
+        F.count_distinct("block").alias("n_blocks"), F.count(F.lit(1)).alias("n_cells")).collect()}
+    classes = [(r["fold"], r[T.LABEL], r["count"]) for r in cells.groupBy("fold", T.LABEL).count().collect()]
+    data, rows = labelled_for_ml(cells), []
+    for fold in sorted(sizes):
+        others: dict[float, int] = {}
+        for other, label, n in classes:
+            if other != fold:
+                others[label] = others.get(label, 0) + n
+        accuracy = majority = None
+        if others:
+            model = forest_classifier(seed).fit(fit_ready(fit_sample(data.where(F.col("fold") != fold)).select("features", "label")))
+            accuracy = _accuracy(model, data.where(F.col("fold") == fold))
+            commonest = min(others, key=lambda label: (-others[label], label))
+            majority = sum(n for other, label, n in classes if (other, label) == (fold, commonest)) / sizes[fold]["n_cells"]
+        rows.append((fold, sizes[fold]["n_blocks"], sizes[fold]["n_cells"], accuracy, majority))
+    return spark.createDataFrame(rows, "fold int, n_blocks bigint, n_cells bigint, accuracy double, majority_accuracy double")
+
+
 def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Importance of each of the 54 features in the 25-tree forest, highest first."""
     train, _ = _split_for_ml(spark, data_dir, seed)
-    return _importances(spark, forest_classifier(seed).fit(train), T.FEATURES)
+    return _importances(spark, forest_classifier(seed).fit(fit_sample(train)), T.FEATURES)
 
 
 def with_assembly(model, features: list[str] = T.FEATURES) -> PipelineModel:
@@ -421,7 +473,7 @@ def forest_pipeline(seed: int) -> Pipeline:
 def fit_cell_model(observations: DataFrame, seed: int, path: str) -> PipelineModel:
     """Fit the forest pipeline on labelled observations and save it at ``path``."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": T.NUM_CLASS_SLOTS, "name": "label"}}
-    rows = observations.withColumn("label", F.col(T.LABEL).alias("label", metadata=meta))
+    rows = fit_sample(observations).withColumn("label", F.col(T.LABEL).alias("label", metadata=meta))
     model = forest_pipeline(seed).fit(rows)
     model.write().save(path)
     return model
@@ -458,9 +510,9 @@ def classify_cover_end_to_end(spark: SparkSession, data_dir: str, seed: int = SP
     chance = M.chance_baselines(train.unionByName(test), T.LABEL).first()
     scores = _search(train, TREE_GRID, seed, parallelism)
     best = _best(scores)
-    tree = tree_classifier(TREE_GRID[best], seed).fit(train)
+    tree = tree_classifier(TREE_GRID[best], seed).fit(fit_sample(train))
     with_assembly(tree).write().save(f"{out}/best_tree")
-    forest = forest_classifier(seed).fit(train)
+    forest = forest_classifier(seed).fit(fit_sample(train))
     with_assembly(forest).write().save(f"{out}/forest")
     cell_model = fit_cell_model(obs, seed, f"{out}/cell_model")
     predict_cells(cell_model, T.unlabelled(checked)).write.parquet(f"{out}/predictions")

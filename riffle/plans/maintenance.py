@@ -13,8 +13,9 @@ from pyspark.sql.types import StringType
 
 from riffle.operators.aliases import latest_alias_map
 from riffle.operators.joins import join_small
+from riffle.operators.ordering import dense_index
 from riffle.operators.upsert import add_deltas, upsert_latest
-from riffle.session import run_folder, write_table
+from riffle.session import cut_lineage, run_folder, write_table
 from riffle.sources.lines import parse_name_lines, valid_plays
 from riffle.sources.tables import read_table
 
@@ -91,6 +92,12 @@ def apply_alias_update(stored: DataFrame, play_lines: DataFrame, old_alias_lines
     )
 
 
+def keyed_names(artist_lines: DataFrame) -> DataFrame:
+    """Distinct (norm_name, artist_id) of the valid name lines, without empty keys."""
+    names = parse_name_lines(artist_lines)
+    return names.select(name_keys("name").alias("norm_name"), "artist_id").where(F.col("norm_name") != "").distinct()
+
+
 def artist_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of artist ids whose names share a normalised key: candidate new aliases.
 
@@ -98,7 +105,42 @@ def artist_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     such as "The" are kept. Distinct (key, id) pairs are formed before grouping, so each
     group holds one row per id however many lines repeat it.
     """
-    names = parse_name_lines(read_table(spark, data_dir, "artist_lines"))
-    keyed = names.select(name_keys("name").alias("norm_name"), "artist_id").where(F.col("norm_name") != "").distinct()
+    keyed = keyed_names(read_table(spark, data_dir, "artist_lines"))
     groups = keyed.groupBy("norm_name").agg(F.sort_array(F.collect_list("artist_id")).alias("artist_ids"))
     return groups.withColumn("n_ids", F.size("artist_ids")).where(F.col("n_ids") >= 2)
+
+
+def alias_candidates(plays: DataFrame, names: DataFrame, min_overlap: float = 0.5) -> DataFrame:
+    """(rank, artist_a, artist_b, n_shared, overlap) for pairs of artists that share a name and at
+    least ``min_overlap`` of the listeners of the one with fewer. ``plays`` has (user_id, artist_id),
+    ``names`` (norm_name, artist_id).
+
+    Artists meet by name and listener together: a name that very many artists share is spread over its
+    listeners, and artists without a common listener never meet. Listeners count once per artist.
+    """
+    if min_overlap <= 0:
+        raise ValueError("min_overlap must be above 0: artists without a common listener are never compared")
+    pairs = cut_lineage(plays.select("user_id", "artist_id").distinct())
+    shared = names.groupBy("norm_name").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("norm_name")
+    named = cut_lineage(names.join(shared, "norm_name", "left_semi"))
+    listens = join_small(pairs, named, "artist_id")
+    both = listens.withColumnRenamed("artist_id", "artist_a").join(
+        listens.withColumnRenamed("artist_id", "artist_b"), ["norm_name", "user_id"]
+    ).where("artist_a < artist_b")
+    # Two artists can share more than one name; each name finds the same listeners.
+    met = both.groupBy("artist_a", "artist_b", "norm_name").agg(F.count(F.lit(1)).alias("n_shared")).groupBy(
+        "artist_a", "artist_b").agg(F.max("n_shared").alias("n_shared"))
+    sizes = join_small(pairs, named.select("artist_id").distinct(), "artist_id", "left_semi").groupBy("artist_id").count()
+    for side in ("a", "b"):
+        met = met.join(sizes.withColumnsRenamed({"artist_id": f"artist_{side}", "count": f"_{side}"}), f"artist_{side}")
+    found = met.withColumn("overlap", F.col("n_shared") / F.least("_a", "_b")).where(F.col("overlap") >= min_overlap)
+    order = F.struct((-F.col("n_shared")).alias("n"), (-F.col("overlap")).alias("o"), "artist_a", "artist_b")
+    ranked = dense_index(found.drop("_a", "_b").withColumn("_order", order), "_order", "_before")
+    return ranked.select((F.col("_before") + 1).alias("rank"), "artist_a", "artist_b", "n_shared", "overlap")
+
+
+def alias_candidates_from_plays(spark: SparkSession, data_dir: str, min_overlap: float = 0.5) -> DataFrame:
+    """Pairs of artist ids that are probably one artist: their names match and so do their
+    listeners in ``taste_lines``. Aliases already known are not applied."""
+    plays = valid_plays(read_table(spark, data_dir, "taste_lines"))
+    return alias_candidates(plays, keyed_names(read_table(spark, data_dir, "artist_lines")), min_overlap)

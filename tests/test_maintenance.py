@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import unicodedata
 
 from pyspark.sql import functions as F
@@ -70,3 +71,26 @@ def test_artist_name_collisions_brute_force(spark, sf001):
             groups.setdefault(key, set()).add(r.artist_id)
     expected = {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
     assert got == expected
+
+
+def test_alias_candidates_equal_brute_force(spark):
+    rng = random.Random(4)
+    plays = [(rng.randint(1, 30), rng.randint(1, 12)) for _ in range(260)]
+    names = [(a, f"name {a % 3}") for a in range(1, 13)] + [(1, "name 2"), (4, "name 2"), (99, "name 1")]
+    listeners = {a: {u for u, b in plays if b == a} for a, _ in names}
+    shared = {(a, b) for a, x in names for b, y in names if a < b and x == y and listeners[a] and listeners[b]}
+    found = [(a, b, len(listeners[a] & listeners[b])) for a, b in shared]
+    found = [(a, b, n, n / min(len(listeners[a]), len(listeners[b]))) for a, b, n in found]
+    ordered = sorted((row for row in found if row[3] >= 0.5), key=lambda row: (-row[2], -row[3], row[0], row[1]))
+    assert len(ordered) > 5
+    rows = maintenance.alias_candidates(
+        spark.createDataFrame(plays, "user_id int, artist_id int"),
+        spark.createDataFrame([(name, a) for a, name in names], "norm_name string, artist_id int"),
+    ).orderBy("rank").collect()
+    assert [tuple(r) for r in rows] == [(i + 1, *row) for i, row in enumerate(ordered)]
+
+
+def test_alias_candidates_from_plays(spark, sf0001):
+    rows = maintenance.alias_candidates_from_plays(spark, sf0001).collect()
+    assert [r.rank for r in sorted(rows, key=lambda r: r.rank)] == list(range(1, len(rows) + 1))
+    assert all(r.artist_a < r.artist_b and r.n_shared > 0 and 0.5 <= r.overlap <= 1 for r in rows)
