@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riffle.llm.components import connected_components
+from riffle.llm.tokenizing import forget_words
 from riffle.llm.words import mix, shingle_sets, text_slices
 from riffle.operators.joins import join_small
 from riffle.session import cut_lineage, run_folder, write_table
@@ -40,6 +41,8 @@ from riffle.sources.tables import read_table
 TILE_NGRAMS = 1 << 17
 TILE_DOCUMENTS = 512
 COLUMN_BLOCK = 4096
+# Column blocks that a task gathers before it hands them on together.
+HELD_BLOCKS = 500_000
 # Sizes of one class differ by at most this factor; all its documents use the same blocks.
 CLASS_WIDTH = 1.3
 
@@ -111,15 +114,30 @@ def ngram_sets(documents: DataFrame, words: int) -> DataFrame:
 def _shared_blocks(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """(key, node, size_class, same) for every column block that two or more n-gram sets have.
 
-    Blocks are dealt by their hash to find out which are shared. A batch of documents sends
-    one of its sets for each block; the others are known to share it and are dealt evenly, so
+    Blocks are dealt by their hash to find out which are shared. Documents read together send
+    one of their sets for each block; the others are known to share it and are dealt evenly, so
     a block that very many sets have does not fill one task.
     """
     schema = "key long, node long, size_class int, several boolean, lead boolean"
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
+        keys, classes, nodes, done = [], [], [], set()
+
+        def found() -> pa.RecordBatch:
+            key, node, size_class = np.concatenate(keys).view(np.int64), np.concatenate(nodes), np.concatenate(classes)
+            order = np.argsort(key, kind="stable")
+            key, node, size_class = key[order], node[order], size_class[order]
+            lead = np.concatenate([[True], key[1:] != key[:-1]])
+            several = ~lead | np.concatenate([~lead[1:], [False]])
+            for held in (keys, classes, nodes, done):
+                held.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (key, node, size_class, several, lead)],
+                names=["key", "node", "size_class", "several", "lead"],
+            )
+
         for batch in batches:
-            keys, classes, nodes, done = [], [], [], set()
             for _, data, offsets in text_slices(batch, "text"):
                 for grams in shingle_sets(data, offsets, words):
                     if len(grams) and (node := _node(grams)) not in done:
@@ -128,16 +146,10 @@ def _shared_blocks(documents: DataFrame, words: int, percent: int) -> DataFrame:
                         keys.append(key)
                         classes.append(size_class)
                         nodes.append(np.full(len(key), node, dtype=np.int64))
-            if keys:
-                key, node, size_class = np.concatenate(keys).view(np.int64), np.concatenate(nodes), np.concatenate(classes)
-                order = np.argsort(key, kind="stable")
-                key, node, size_class = key[order], node[order], size_class[order]
-                lead = np.concatenate([[True], key[1:] != key[:-1]])
-                several = ~lead | np.concatenate([~lead[1:], [False]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (key, node, size_class, several, lead)],
-                    names=["key", "node", "size_class", "several", "lead"],
-                )
+                if sum(map(len, keys)) > HELD_BLOCKS:
+                    yield found()
+        if keys:
+            yield found()
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = np.array([_blocks_of_class(c, percent)[2] for c in range(len(_CLASS_LOWS) - 1)])

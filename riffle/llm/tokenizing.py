@@ -53,6 +53,11 @@ def held_by_worker(key: tuple, build: Callable[[], object]):
     return _HELD[key]
 
 
+def forget_words() -> None:
+    """Free what this worker holds, before work that needs the memory itself."""
+    _HELD.clear()
+
+
 def id_encoder(tokenizer_json: bytes, spaces_separate: bool) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
