@@ -34,6 +34,8 @@ HELD_WORDS, HELD_PHRASES = 300_000, 400_000
 BURST_PHRASES = 2_000
 # A set of bits has about 64 for each member, but never more than this (128 MB).
 MOST_BITS = 1 << 30
+# Bits of the keys that runs of words are counted by: shorter ones take less room on their way.
+KEY_BITS = 40
 UNKNOWN_LANGUAGE = "und"
 
 _MARKS = np.zeros(256, dtype=np.uint8)
@@ -42,6 +44,7 @@ _WORDS = 1 - _MARKS
 _WORDS[[*b" \t"]] = 0
 # Upper case A-Z becomes lower case; marks become spaces.
 _PLAIN = bytes(32 if _MARKS[b] else b + 32 if 65 <= b <= 90 else b for b in range(256))
+_KEY = np.uint64((1 << KEY_BITS) - 1)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -190,7 +193,7 @@ def _neighbour_bits(documents: DataFrame, words, least: int) -> np.ndarray:
             for rows, data, offsets in text_slices(batch, "text"):
                 keys, starts = _word_keys(data, offsets, langs[rows])
                 _, pairs, triples = _neighbours(keys, starts, data, offsets, words.value)
-                found, n = np.unique(np.concatenate([pairs, triples[triples > 0]]), return_counts=True)
+                found, n = np.unique(np.concatenate([pairs, triples[triples > 0]]) & _KEY, return_counts=True)
                 yield _batch({"key": (found.view(np.int64), pa.int64()), "n": (n, pa.int64())})
 
     counts = documents.mapInArrow(runs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
