@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source that should appear ``r`` times its size gives every document floor(r) times for
-certain. What is then missing is drawn without replacement: every document gets a random
-odds value divided by the odds of its inclusion, and documents are taken in that order until
-the missing words are reached. The draw is a hash of the document's id, so a rerun, a retry
-or another partitioning gives the same mix.
+certain. What is then missing is drawn without replacement, long documents more often than
+short ones: every document gets a random odds value divided by the odds of its own inclusion,
+and documents are taken in that order until the missing words are reached. The draw is a hash of
+the document's id, so a rerun, a retry or another partitioning gives the same mix.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from riffle.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
+# A document of this many words is half as far from the shortest as the longest ones are.
+MIDDLE_WORDS = 300
 
 
 def source_targets(sizes: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
-    """(source, source_size, target) from one row per source (source, source_size, weight).
+    """``sizes``, one row per source (source, source_size, weight, ...), with ``target`` for ``weight``.
 
     All sources together keep their size. Each gets a share of it by weight, but at most
     ``most_copies`` times its own size; what is over goes to the others by weight, until none
@@ -36,9 +38,20 @@ def source_targets(sizes: DataFrame, most_copies: int = MOST_COPIES) -> DataFram
     open_weight = F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     levels = sizes.withColumn("_level", rest / open_weight)
     level = F.max(F.when(limit / F.col("weight") >= F.col("_level") * (1 - 1e-12), F.col("_level"))).over(every)
-    return levels.withColumn("_level", level).select(
-        "source", "source_size", F.least(limit, F.col("_level") * F.col("weight")).alias("target")
-    )
+    target = F.least(limit, level * F.col("weight"))
+    return levels.withColumn("target", target).drop("weight", "_level")
+
+
+def _length_grade() -> Column:
+    """0 for the shortest documents, towards 1000 for the longest; whole, so that sums are exact."""
+    return F.floor(F.col("size") * 1000 / (F.col("size") + MIDDLE_WORDS))
+
+
+def _own_chance() -> Column:
+    """A document's chance of being drawn, from that of its source's words (``_chance``). It rises
+    with length, stays between 0 and 1, and by words its mean over the source is ``_chance``."""
+    spread = F.least("_chance", 1 - F.col("_chance"))
+    return F.col("_chance") + spread * (_length_grade() - F.col("_mean_grade")) / 1000
 
 
 def _random_odds(seed: int) -> Column:
@@ -57,11 +70,12 @@ def _fill(rows: DataFrame, gap: str, chosen: str, last: bool) -> DataFrame:
 
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_copies: int = MOST_COPIES,
                 seed: int = 7) -> DataFrame:
-    """One row per document: (doc_id, size, source_size, target, copies, taken).
+    """One row per document: (doc_id, size, source_size, target, expected_copies, copies, taken).
 
     ``size`` is the number of words (runs without spaces, tabs and line breaks), 0 for a null
     text. ``target`` is the number of words that the document's source should have in the
-    mix, ``copies`` how often the document is in it and ``taken`` = copies x size. ``weights``
+    mix, ``copies`` how often the document is in it and ``taken`` = copies x size.
+    ``expected_copies`` is the mean of ``copies`` over all seeds, nearly. ``weights``
     has (source, weight); without it, sources in code-point order, null last, weigh 1, 2, 3,
     1, 2, 3 and so on. Sources that ``weights`` does not name, or with a weight that is null
     or not positive, are not in the mix.
@@ -73,7 +87,10 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_cop
     sized = cut_lineage(documents.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.try_divide(F.sum(F.col("size") * _length_grade()), F.sum("size")).alias("_mean_grade"),
+    )
     if weights is None:
         place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
         sizes = sizes.withColumn("weight", ((place - 1) % 3 + 1).cast("double"))
@@ -82,13 +99,14 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_cop
         sizes = sizes.join(named, F.col("source").eqNullSafe(F.col("_named"))).where("weight > 0").drop("_named")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most_copies))))
     targets = cut_lineage(source_targets(sizes, most_copies).select(
-        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"), "source_size", "target",
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"), "source_size", "target", "_mean_grade",
         F.coalesce(F.floor(rate + 1e-9), F.lit(0)).cast("int").alias("_certain"),
         F.coalesce(F.greatest(rate - F.floor(rate + 1e-9), F.lit(0.0)), F.lit(0.0)).alias("_chance"),
     ))
     named = sized.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
     rows = join_small(named, targets, "_source", "left").fillna(0, ["_certain", "_chance", "source_size", "target"])
-    rank = _random_odds(seed) / (F.col("_chance") / (1 - F.col("_chance")))
+    rows = rows.withColumn("_own", F.when(F.expr("_chance > 0 AND size > 0"), _own_chance()).otherwise(0.0))
+    rank = _random_odds(seed) / (F.col("_own") / (1 - F.col("_own")))
     drawn = rows.where("_chance > 0 AND size > 0").select(
         "_source", "doc_id", "size", F.struct(rank.alias("rank"), "doc_id", "size").alias("_order"),
         (F.col("_chance") * F.col("source_size")).alias("_gap"),
@@ -107,6 +125,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_cop
     copies = F.col("_certain") + F.when(F.col("_drawn") > 0, 1).otherwise(0)
     return picked.select(
         "doc_id", "size", F.col("source_size").cast("long").alias("source_size"), F.col("target").cast("double"),
+        (F.col("_certain") + F.col("_own")).alias("expected_copies"),
         copies.cast("int").alias("copies"), (copies * F.col("size")).cast("long").alias("taken"),
     )
 
