@@ -142,6 +142,24 @@ class PieceEncoder:
         fits = self.apart[pair] = self._stay_apart(self.pieces[before] if before else "", self.pieces[token])
         return fits
 
+    def prefix_counts(self, part: str) -> np.ndarray:
+        """The number of tokens of each prefix of a word with the spaces before it, the empty one
+        first. Entry by entry, that is one more than the prefix its last token leaves over."""
+        ending = dict(reversed(list(self.found.iter(part))))
+        last, counts, size = [0] * (len(part) + 1), [0] * (len(part) + 1), len(self.pieces)
+        for place, letter in enumerate(part, 1):
+            if letter not in self.ids:  # written as bytes, which never merge
+                counts[place] = counts[place - 1] + len(letter.encode())
+                continue
+            for length, token in ending[place - 1]:
+                before = last[place - length]
+                pair = before * size + token
+                fits = self.apart.get(pair)
+                if self._know_pair(pair, before, token) if fits is None else fits:
+                    last[place], counts[place] = token, counts[place - length] + 1
+                    break
+        return np.array(counts)
+
     def _encode_part(self, part: str) -> bytes:
         """The ids of a word with the spaces before it, as little-endian 32-bit integers."""
         word = part.lstrip(SPACE)

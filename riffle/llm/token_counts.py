@@ -2,8 +2,9 @@
 
 No piece of these vocabularies reaches from a word into the space after it, so the token
 count of a prefix that ends with a word is that of the prefix before it plus the word's own.
-One running sum per text therefore holds the exact count at every word end. Where to cut a
-text for a budget, or what a cut text costs, is then a look-up, without encoding again.
+One running sum per text therefore holds the exact count at every word end. Inside the one
+word where a budget ends, the count of each prefix follows from that of a shorter one. Where to
+cut a text for a budget, or what a cut text costs, is so known without encoding it again.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riffle.llm.piece_tokens import PieceEncoder
 from riffle.llm.tokenizing import Remembered, held_by_worker, tokenizer_file
 from riffle.sources.tables import read_table
 
@@ -94,6 +96,41 @@ def cut_for_budget(most_tokens: int) -> Column:
     return F.when(fitting > 0, F.element_at("prefix_ends", F.greatest(fitting, F.lit(1)))).otherwise(0)
 
 
+def cut_texts(documents: DataFrame, model: bytes, most_tokens: int) -> DataFrame:
+    """(doc_id, fitting, n_tokens): the longest start of each text of ``documents`` that has at most
+    ``most_tokens`` tokens, in code points, and its number of tokens. It may end inside a word.
+
+    Null and empty texts have 0 of both. Repeated rows and a null doc_id are kept. Other columns
+    are not used. ``model`` is as for ``encode_pieces``.
+    """
+    shipped = documents.sparkSession.sparkContext.broadcast(model)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data = shipped.value
+        prefixes, pieces = held_by_worker(("cuts", hash(data)), lambda: (_prefix_counter(data), PieceEncoder(data)))
+        longest = max(map(len, pieces.ids))
+
+        def longest_start(text: str) -> tuple[int, int]:
+            ends, tokens = prefixes(text)
+            whole = int(np.searchsorted(tokens, most_tokens, "right"))
+            end, used = (int(ends[whole - 1]), int(tokens[whole - 1])) if whole else (0, 0)
+            if whole == len(ends) or used == most_tokens:
+                return end, used
+            # The library itself puts a space before a text; it is no code point of it.
+            part = (" " + text)[end + (whole > 0): int(ends[whole]) + 1][: (most_tokens - used) * longest + 1]
+            counts = pieces.prefix_counts(part.replace(" ", SPACE))
+            inside = int(np.flatnonzero(counts <= most_tokens - used)[-1])
+            inside_text = inside if whole else max(inside - 1, 0)
+            return end + inside_text, used + int(counts[inside]) if inside_text else used
+
+        for batch in batches:
+            found = [longest_start(text.as_py() or "") for text in batch.column("text")]
+            columns = [pa.array([row[i] for row in found], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "fitting", "n_tokens"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, fitting long, n_tokens long")
+
+
 def documents_over_limit(spark: SparkSession, data_dir: str, model: str = "piece_bpe_32k.model",
                          tokenizer_dir: str | None = None, most_tokens: int = 4096) -> DataFrame:
     """Count the tokens of every document of ``data_dir`` and mark those over the limit."""

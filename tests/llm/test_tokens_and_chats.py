@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from riffle.llm import token_codes
 from riffle.llm.reply_trees import format_paths, read_back, reply_paths, thread_turns
 from riffle.llm.token_codes import pack, token_at, unpack
-from riffle.llm.token_counts import cut_for_budget, prefix_token_counts, token_count
+from riffle.llm.token_counts import cut_for_budget, cut_texts, prefix_token_counts, token_count
 from riffle.llm.tokenizing import id_encoder, tokenizer_file
 
 WORDS = tokenizer_file("word_bpe_49k.json")
@@ -55,6 +55,23 @@ def test_token_files_round_trip(spark, documents, rows, no_documents, tmp_path,
     assert token_codes.encoded_documents(no_documents).collect() == []
 
 
+def test_cuts_inside_words_equal_the_library(spark, documents, no_documents):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_proto=PIECES)
+    texts = ["incomprehensibilities", "  two  spaces ", "naïve 中文字 𝄞x\u2581b", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "x", " ", "",
+             None, "don't stop-believing, unfortunately"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, fitting string")
+    for budget in (0, 1, 2, 3, 5, 8, 100):
+        found = {r.doc_id: (r.fitting, r.n_tokens) for r in cut_texts(docs.coalesce(1), PIECES, budget).collect()}
+        for i, text in enumerate(texts):
+            counts = [len(library.encode((text or "")[:n])) for n in range(len(text or "") + 1)]
+            fitting = max(n for n, tokens in enumerate(counts) if tokens <= budget)
+            assert found[i] == (fitting, counts[fitting]), (text, budget)
+    assert cut_texts(no_documents, PIECES, 5).collect() == []
+    assert 0 < max(r.n_tokens for r in cut_texts(documents, PIECES, 4096).collect()) <= 4096
+
+
 def test_prefix_counts_equal_the_library(spark, documents, no_documents):
     import sentencepiece
 
