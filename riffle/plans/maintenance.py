@@ -7,7 +7,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -19,6 +19,9 @@ from riffle.session import cut_lineage, run_folder, write_table
 from riffle.sources.lines import parse_name_lines, valid_plays
 from riffle.sources.tables import read_table
 
+# Names of up to this many characters are compared by what is left after deleting letters: about
+# 200 strings a name for two edits. Longer ones are compared by their parts.
+SHORT_NAME = 20
 _SPACE_RUN = re.compile(r"\s+")
 
 
@@ -144,3 +147,68 @@ def alias_candidates_from_plays(spark: SparkSession, data_dir: str, min_overlap:
     listeners in ``taste_lines``. Aliases already known are not applied."""
     plays = valid_plays(read_table(spark, data_dir, "taste_lines"))
     return alias_candidates(plays, keyed_names(read_table(spark, data_dir, "artist_lines")), min_overlap)
+
+
+def _with_letters_deleted(name: Column, most: int) -> Column:
+    """Hashes of ``name`` and of all that is left of it after deleting up to ``most`` characters."""
+    left = F.array(name)
+    for _ in range(most):
+        fewer = F.transform(left, lambda text: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.char_length(text), F.lit(1))),
+            lambda i: F.concat(F.left(text, i - 1), F.substr(text, i + 1)),
+        ))
+        left = F.array_union(left, F.flatten(fewer))
+    return F.transform(left, lambda text: F.xxhash64(text))
+
+
+def _parts(name: Column, length: Column, max_edits: int, shifts: range) -> Column:
+    """Hashes of the parts of ``name`` that stand where a name of ``length`` characters, cut into
+    ``max_edits`` + 1 parts, has its own, each moved by every one of ``shifts``."""
+    found = []
+    for part in range(max_edits + 1):
+        start, end = (F.floor(length * p / (max_edits + 1)).cast("int") for p in (part, part + 1))
+        for shift in shifts:
+            inside = (start + shift >= 0) & (end + shift <= F.char_length(name))
+            text = F.substr(name, start + shift + 1, end - start)
+            found.append(F.when(inside, F.xxhash64(length, F.lit(part), text)))
+    return F.array_compact(F.array(*found))
+
+
+def names_within_edits(names: DataFrame, max_edits: int = 2) -> DataFrame:
+    """(name_a, name_b, edits) for every two different names of ``names`` (norm_name) that at most
+    ``max_edits`` inserted, deleted or replaced characters tell apart.
+
+    Two such names become equal by deleting up to ``max_edits`` characters from each, so short names
+    meet over what deletions leave. For long ones that would be too many strings. Of a long name cut
+    into one part more than there are edits, one part is untouched and has moved by ``max_edits``
+    places at most, so they meet over parts. The distance itself decides about all that meet.
+    """
+    keys = cut_lineage(names.select("norm_name").distinct())
+    length = F.char_length("norm_name")
+    short = keys.where(length <= SHORT_NAME).select(
+        "norm_name", F.explode(_with_letters_deleted(F.col("norm_name"), max_edits)).alias("_sign"))
+    own = keys.where(length > SHORT_NAME - max_edits).select(
+        "norm_name", F.explode(_parts(F.col("norm_name"), length, max_edits, range(1))).alias("_sign"))
+    # The longer name of a pair, or either of equal length, looks for the parts of the other.
+    lengths = keys.where(length > SHORT_NAME).withColumn("_length", F.explode(F.sequence(length - max_edits, length)))
+    sought = lengths.select("norm_name", F.explode(
+        _parts(F.col("norm_name"), F.col("_length"), max_edits, range(-max_edits, max_edits + 1))).alias("_sign"))
+
+    def near(left: DataFrame, right: DataFrame, before: str) -> DataFrame:
+        both = left.withColumnRenamed("norm_name", "_a").join(right.withColumnRenamed("norm_name", "_b"), "_sign")
+        edits = F.levenshtein("_a", "_b", max_edits)
+        return both.where(before).withColumn("edits", edits).where("edits >= 0").select(
+            F.least("_a", "_b").alias("name_a"), F.greatest("_a", "_b").alias("name_b"), "edits")
+
+    return near(short, short, "_a < _b").unionByName(near(own, sought, "_a <> _b")).distinct()
+
+
+def misspelt_name_candidates(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Artist names that differ by a typing error or two, with the ids that have them: candidates for
+    new aliases. Case, spacing and compatibility forms make no difference."""
+    keyed = cut_lineage(keyed_names(read_table(spark, data_dir, "artist_lines")))
+    pairs = names_within_edits(keyed, max_edits)
+    ids = keyed.groupBy("norm_name").agg(F.sort_array(F.collect_list("artist_id")).alias("_ids"))
+    for side in ("a", "b"):
+        pairs = pairs.join(ids.withColumnsRenamed({"norm_name": f"name_{side}", "_ids": f"ids_{side}"}), f"name_{side}")
+    return pairs.select("name_a", "name_b", "edits", "ids_a", "ids_b")

@@ -94,3 +94,38 @@ def test_alias_candidates_from_plays(spark, sf0001):
     rows = maintenance.alias_candidates_from_plays(spark, sf0001).collect()
     assert [r.rank for r in sorted(rows, key=lambda r: r.rank)] == list(range(1, len(rows) + 1))
     assert all(r.artist_a < r.artist_b and r.n_shared > 0 and 0.5 <= r.overlap <= 1 for r in rows)
+
+
+def test_misspelt_names_equal_brute_force(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rng = random.Random(4)
+    names = ["a", "b", "ab", "abc", "𝄞x", "é", "the beatles", "teh beatles", "beatles"]
+    for length in (3, 8, 17, 18, 19, 20, 21, 22, 23, 40, 300):
+        for _ in range(4):
+            name = "".join(rng.choices("abcé ", k=length)).strip() or "q"
+            names.append(name)
+            for _ in range(3):  # made-up typing errors, up to three in one name
+                at = rng.randrange(len(name))
+                name = name[:at] + rng.choice(["", "z", "yy"]) + name[at + rng.randint(0, 1):]
+                names.append(name or "q")
+    rows = spark.createDataFrame([(n,) for n in names], "norm_name string")
+    keys = sorted(set(names))
+    for most in (1, 2):
+        found = sorted(map(tuple, maintenance.names_within_edits(rows, most).collect()))
+        expected = [(a, b, distance(a, b)) for a in keys for b in keys if a < b and distance(a, b) <= most]
+        assert found == sorted(expected)
+
+
+def test_misspelt_name_candidates_list_ids(spark, tmp_path):
+    lines = ["7\tThe Beatles", "3\tthe  BEATLES", "9\tTeh Beatles", "9\tthe beatles", "4\tQueen", "x\tThe Beatle", "5\t"]
+    spark.createDataFrame(list(enumerate(lines)), "line_id long, value string").write.parquet(
+        str(tmp_path / "artist_lines.parquet"))
+    found = maintenance.misspelt_name_candidates(spark, str(tmp_path)).collect()
+    assert list(map(tuple, found)) == [("teh beatles", "the beatles", 2, [9], [3, 7, 9])]
