@@ -8,7 +8,9 @@ dot product of a user factor and an artist factor. Scores are preferences, not c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -334,29 +336,37 @@ def kfold_auc(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
     return spark.createDataFrame(rows, "fold int, n_users bigint, mean_auc double")
 
 
-def tune_als_grid(spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None) -> DataFrame:
-    """Fit the 8-point grid (rank x regularisation x alpha, 20 iterations) on the training
-    side, score each by held-out mean AUC against shared negatives, keep the best model."""
-    out = output_dir or run_folder(spark, "tune_als_grid")
+def grid_trials(spark: SparkSession, data_dir: str, seed: int) -> Iterator[tuple[AlsParams, ALSModel, DataFrame]]:
+    """Every trial of the 8-point grid (rank x regularisation x alpha, 20 iterations) with its model, fitted on
+    the training side, and per-user AUC on the same held-out rows against shared negatives."""
     split = cut_lineage(pair_split(load_plays(spark, data_dir), seed))
     train = cut_lineage(split.where(F.col("side") == "train"))
     test = split.where(F.col("side") == "test")
     negatives = cut_lineage(negatives_for(split, test, seed))
+    for rank, reg, alpha in product(GRID_RANKS, GRID_REG_PARAMS, GRID_ALPHAS):
+        params = AlsParams(rank, reg, alpha, GRID_MAX_ITER)
+        model = fit_implicit_als(train, params, seed)
+        yield params, model, held_out_auc(model, test, negatives, "drop")
+
+
+def best_first(trial: tuple) -> tuple:
+    """Order of trials (rank, reg_param, alpha, max_iter, mean_auc): the highest AUC first, none last."""
+    return -(trial[4] if trial[4] is not None else -1.0), *trial[:3]
+
+
+def tune_als_grid(spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None) -> DataFrame:
+    """Fit the grid, score each trial by held-out mean AUC, and keep the best model."""
+    out = output_dir or run_folder(spark, "tune_als_grid")
     trials = []
     best: tuple[float, ALSModel] | None = None
-    for rank in GRID_RANKS:
-        for reg in GRID_REG_PARAMS:
-            for alpha in GRID_ALPHAS:
-                params = AlsParams(rank, reg, alpha, GRID_MAX_ITER)
-                model = fit_implicit_als(train, params, seed)
-                auc = mean_auc(held_out_auc(model, test, negatives, "drop")).first()["mean_auc"]
-                trials.append((rank, reg, alpha, GRID_MAX_ITER, auc))
-                if auc is not None and (best is None or auc > best[0]):
-                    best = (auc, model)
+    for params, model, per_user in grid_trials(spark, data_dir, seed):
+        auc = mean_auc(per_user).first()["mean_auc"]
+        trials.append((params.rank, params.reg_param, params.alpha, params.max_iter, auc))
+        if auc is not None and (best is None or auc > best[0]):
+            best = (auc, model)
     if best is not None:
         best[1].write().save(f"{out}/best_model")
-    ordered = sorted(trials, key=lambda t: (-(t[4] if t[4] is not None else -1.0), t[0], t[1], t[2]))
-    rows = [(*t, i + 1) for i, t in enumerate(ordered)]
+    rows = [(*t, i + 1) for i, t in enumerate(sorted(trials, key=best_first))]
     return spark.createDataFrame(
         rows, "rank int, reg_param double, alpha double, max_iter int, mean_auc double, position int"
     )
