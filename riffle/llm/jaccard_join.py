@@ -244,19 +244,19 @@ def _tile_links(sets: list[np.ndarray], tiles: np.ndarray | None, copies: np.nda
     return label, linked @ copies
 
 
-def _links(groups: DataFrame, percent: int, words: int) -> DataFrame:
-    """(node, root, n_links) per set and pair of tiles, from rows (group_id, tile, others,
-    node, copies, text), one for each n-gram set; ``others`` are the tiles to pair it with."""
+def _links(groups: DataFrame, near: DataFrame, percent: int, words: int) -> DataFrame:
+    """(node, root, n_links) per set and pair of tiles, from rows (group_id, size_class, tile, node,
+    copies, text), one for each n-gram set; ``near`` has the tiles to pair the sets of a size class with."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = list(shingle_sets(data, offsets, words))
                 nodes = batch.column("node")[rows].to_pylist()
-                kept = [batch.column(c)[rows] for c in ("group_id", "tile", "others", "node", "copies")]
+                kept = [batch.column(c)[rows] for c in ("group_id", "size_class", "tile", "node", "copies")]
                 yield pa.RecordBatch.from_arrays(
                     [*kept, pa.array([g.tobytes() for g in sets], pa.binary())],
-                    names=["group_id", "tile", "others", "node", "copies", "grams"],
+                    names=["group_id", "size_class", "tile", "node", "copies", "grams"],
                 ).filter(pa.array([_node(g) == node for g, node in zip(sets, nodes)]))
 
     def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,10 +284,10 @@ def _links(groups: DataFrame, percent: int, words: int) -> DataFrame:
             yield links()
 
     sets = groups.mapInArrow(
-        parts, "group_id long, tile long, others array<long>, node long, copies long, grams binary"
+        parts, "group_id long, size_class int, tile long, node long, copies long, grams binary"
     )
     return (
-        sets.withColumn("other", F.explode("others"))
+        join_small(sets, near, ["group_id", "size_class"]).withColumn("other", F.explode("others"))
         .select("group_id", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
                 "tile", "node", "copies", "grams")
         .repartition("group_id", "low", "high")
@@ -296,9 +296,11 @@ def _links(groups: DataFrame, percent: int, words: int) -> DataFrame:
     )
 
 
-def _place(grouped: DataFrame, percent: int) -> DataFrame:
-    """``grouped`` (group_id, node, n, ...) with ``tile`` and ``others``, the tiles that hold
-    sets of a size that can reach the threshold, its own included."""
+def _place(grouped: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``grouped`` (group_id, node, n, ...) with ``size_class`` and ``tile``; and (group_id, size_class,
+    others), the tiles that hold sets of a size that can reach the threshold, those of the class included.
+
+    The tiles are listed once per class, not per set: a large group has many of both."""
 
     def tiles(rows: DataFrame, *keys: str) -> DataFrame:
         by_size, by_number = F.sum("n") / TILE_NGRAMS, F.count(F.lit(1)) / TILE_DOCUMENTS
@@ -324,9 +326,8 @@ def _place(grouped: DataFrame, percent: int) -> DataFrame:
         F.sequence(F.lit(0).cast("long"), c["n_tiles"] - 1), lambda t: number(c["size_class"], t)
     )))
     own = number(F.col("size_class"), F.pmod(F.xxhash64("node"), F.col("n_tiles")))
-    return join_small(join_small(classed, cells, ["group_id", "size_class"]), all_cells, "group_id").select(
-        *grouped.columns, own.alias("tile"), others.alias("others")
-    )
+    placed = join_small(classed, cells, ["group_id", "size_class"]).select(*grouped.columns, "size_class", own.alias("tile"))
+    return placed, join_small(cells, all_cells, "group_id").select("group_id", "size_class", others.alias("others"))
 
 
 def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -350,12 +351,12 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5) -
     )
     met = connected_components(_meetings(documents, words, percent))
     grouped = cut_lineage(nodes.join(met, "node").withColumnRenamed("component", "group_id"))
-    placed = cut_lineage(_place(grouped, percent))
+    placed, near = map(cut_lineage, _place(grouped, percent))
     # One text per set: rows that share a doc_id are told apart by their set.
     texts = join_small(documents, placed.drop("n"), "doc_id").select(
-        "group_id", "tile", "others", "node", "copies", "text"
+        "group_id", "size_class", "tile", "node", "copies", "text"
     )
-    links = cut_lineage(_links(texts, percent, words))
+    links = cut_lineage(_links(texts, near, percent, words))
     joined = connected_components(
         links.where("node <> root").select(F.col("node").alias("u"), F.col("root").alias("v"))
     )
