@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +67,7 @@ def calibrated_probabilities(spark: SparkSession, data_dir: str, seed: int = SPL
     forest = fit_cell_model(train.where(~apart), seed, f"{out}/forest")
 
     def scored(rows: DataFrame) -> DataFrame:
-        return forest.transform(rows).select(
-            "cell_id", F.col(T.LABEL).cast("double").alias("label"), vector_to_array("probability").alias("probability"))
+        return forest.transform(rows).select("cell_id", F.col(T.LABEL).alias("label"), "probability")
 
     correction = fit_correction(scored(train.where(apart)))
     for slot, model in correction.items():
