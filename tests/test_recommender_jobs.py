@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,31 @@ def test_grid_positions_follow_auc(spark, sf0001):
         (a, b, c) for a in (30, 40) for b in (4.0, 5.0) for c in (40.0, 50.0)
     }
     assert all(r.max_iter == 20 and 0 <= r.mean_auc <= 1 for r in rows)
+
+
+def test_trials_of_the_grid_are_fitted_side_by_side(spark, sf0001, monkeypatch):
+    both, fit = Barrier(R.FITS_AT_ONCE, timeout=60), R.fit_implicit_als
+
+    def fit_with_others(*args, **kwargs):
+        both.wait()  # fails if no other fit begins
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(R, "fit_implicit_als", fit_with_others)
+    monkeypatch.setattr(R, "GRID_MAX_ITER", 1)
+    trials = [(p.rank, p.reg_param, p.alpha, model.rank) for p, model, _ in R.grid_trials(spark, sf0001, 42)]
+    assert trials == [(a, b, c, a) for a in (30, 40) for b in (4.0, 5.0) for c in (40.0, 50.0)]
+
+
+def test_a_fit_sums_the_plays_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(n: int) -> int:
+        read.add(1)
+        return n
+
+    rows = [(u, a, 1 + (u * a) % 5) for u in range(10) for a in range(8)]
+    plays = spark.createDataFrame(rows, "user_id int, artist_id int, play_count long")
+    plays = plays.withColumn("play_count", F.udf(seen, "long")("play_count"))
+    model = R.fit_implicit_als(plays, R.AlsParams(rank=2, max_iter=1))
+    assert model.userFactors.count() == 10
+    assert read.value == len(rows)
